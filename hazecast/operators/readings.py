@@ -57,6 +57,6 @@ def in_window(readings: DataFrame, start: dt.datetime, end: dt.datetime, ts: str
     return readings.filter((F.col(ts) > F.lit(start)) & (F.col(ts) <= F.lit(end)))
 
 
-def accepted_within(readings: DataFrame, max_delay: dt.timedelta) -> Column:
+def accepted_within(max_delay: dt.timedelta) -> Column:
     """True for readings that arrived less than ``max_delay`` after their period ended."""
     return F.col("ts") > F.col("received_at") - F.lit(max_delay)

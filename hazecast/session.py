@@ -21,17 +21,19 @@ def shared_dir(spark: SparkSession) -> str:
     because a machine-local folder is not visible to other executors.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir().rstrip("/")
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        # Spark keeps checkpoints in a per-application subfolder of the folder it was given.
+        return current.rstrip("/").rsplit("/", 1)[0]
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="hazecast-"))
-    return sc.getCheckpointDir().rstrip("/")
+    return sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
 
 
 def job_dir(spark: SparkSession, job: str) -> str:
