@@ -2,7 +2,7 @@
 WITH steps AS (
   SELECT *, sum(CASE WHEN attempt = 1 THEN 1 ELSE 0 END) OVER (PARTITION BY sensor_id, mode, slice_no ORDER BY requested_at, fetch_id
               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS seg,
-         CASE WHEN http_status = 200 THEN json_array_length(json_extract(body, '$.results')) END AS n_res
+         CASE WHEN http_status = 200 AND json_valid(body) AND json_type(body, '$.results') = 'ARRAY' THEN json_array_length(json_extract(body, '$.results')) END AS n_res
   FROM sensor_fetches
 ),
 waits AS (
