@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import getpass
+import os
 import tempfile
 import uuid
 
@@ -17,7 +19,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job outputs.
 
     It is read from the session (``spark.checkpoint.dir``). Only a local session
-    without one gets a fresh folder of its own; a cluster session must name one,
+    without one gets a folder of its own, the same one for every local session on the
+    machine so that saved model fits are reused; a cluster session must name one,
     because a machine-local folder is not visible to other executors.
     """
     sc = spark.sparkContext
@@ -32,8 +35,10 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/").rsplit("/", 1)[0]
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="hazecast-"))
-    return sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
+    local = os.path.join(tempfile.gettempdir(), f"hazecast-local-{getpass.getuser()}")
+    os.makedirs(local, exist_ok=True)
+    sc.setCheckpointDir(local)
+    return local
 
 
 def job_dir(spark: SparkSession, job: str) -> str:
