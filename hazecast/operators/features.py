@@ -17,7 +17,7 @@ from hazecast.functions.interactions import (
     temp_humidity_interaction,
     wind_interaction,
 )
-from hazecast.functions.time import day_of_week, hour_of_day
+from hazecast.functions.time import day_of_week, hour_of_day, parse_instant
 from hazecast.operators.fill import ffill_limited, fill_by_time, fill_limited_both, fill_unlimited, series_window
 from hazecast.operators.weather import join_weather
 from hazecast.operators.windows import add_pm25_windows
@@ -27,6 +27,36 @@ BASE_MEASURES = ["pm25", "temperature", "relativehumidity", "wind_speed", "wind_
 
 # Serving defaults for weather columns a live frame lacks entirely.
 WEATHER_DEFAULTS = {"wind_speed": 5.0, "wind_direction": 180.0, "surface_pressure": 1013.25}
+# Serving defaults for every measure a live frame lacks entirely: temperature in °C,
+# relative humidity in %, wind speed in km/h, wind direction in degrees, pressure in hPa.
+MEASURE_DEFAULTS = {"temperature": 15.0, "relativehumidity": 70.0, **WEATHER_DEFAULTS}
+
+
+def normalize_frame(df: DataFrame) -> DataFrame:
+    """Lower-case column names, take ``index`` as ``timestamp`` when that is absent, parse text instants."""
+    out = df.toDF(*[c.lower() for c in df.columns])
+    if "timestamp" not in out.columns and "index" in out.columns:
+        out = out.withColumnRenamed("index", "timestamp")
+    if "timestamp" in out.columns and dict(out.dtypes)["timestamp"] == "string":
+        out = out.withColumn("timestamp", parse_instant("timestamp"))
+    return out
+
+
+class MissingFeatures(ValueError):
+    """A frame lacks model features; ``missing`` lists them in model order."""
+
+    def __init__(self, missing: list[str]):
+        super().__init__(f"missing model features: {', '.join(missing)}")
+        self.missing = missing
+
+
+def require_features(df: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
+    """Keys and all model features in order, or :class:`MissingFeatures` naming the absent ones."""
+    missing = [c for c in features if c not in df.columns]
+    if missing:
+        raise MissingFeatures(missing)
+    keys = [c for c in ("station_id", "timestamp") if c in df.columns]
+    return df.select(*keys, *features)
 
 
 def gap_fill(wide: DataFrame, keys: Sequence[str] = ("station_id",), limit: int = 3) -> DataFrame:
@@ -112,8 +142,8 @@ def training_rows(features: DataFrame, require_label: bool = True) -> DataFrame:
     return out.filter(cond).select("station_id", "timestamp", *MODEL_FEATURES, LABEL)
 
 
-def add_missing_weather(df: DataFrame, defaults: dict[str, float] = WEATHER_DEFAULTS) -> DataFrame:
-    """Add absent weather columns as constants. A present column, even all null, is kept as is."""
+def add_missing_weather(df: DataFrame, defaults: dict[str, float] = MEASURE_DEFAULTS) -> DataFrame:
+    """Add absent measure columns as constants. A present column, even all null, is kept as is."""
     missing = {c: F.lit(v).cast("double") for c, v in defaults.items() if c not in df.columns}
     return df.withColumns(missing) if missing else df
 

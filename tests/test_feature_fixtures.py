@@ -177,3 +177,22 @@ def test_repair_adds_defaults_and_keeps_present_null_column(spark):
     assert out[3]["pm25_wind_interaction"] == pytest.approx(out[3]["pm25_lag_1h"] / 6.0)
     present_null = repair_live(wide.withColumn("wind_speed", F.lit(None).cast("double")))
     assert present_null.filter(F.col("wind_speed").isNotNull()).count() == 0
+
+
+def test_normalize_frame_and_required_features(spark):
+    from hazecast.operators.features import MissingFeatures, normalize_frame, require_features
+
+    df = spark.createDataFrame([("2026-01-01T05:00:00Z", 3.0)], "index string, PM25 double")
+    out = normalize_frame(df).collect()[0]
+    assert out["timestamp"] == dt.datetime(2026, 1, 1, 5) and out["pm25"] == 3.0
+    try:
+        require_features(normalize_frame(df))
+        raise AssertionError("expected missing features")
+    except MissingFeatures as e:
+        assert e.missing[0] == "pm25_rolling_24h_mean" and len(e.missing) == 14
+
+
+def test_absent_temperature_gets_default(spark):
+    wide = hourly_wide(readings_df(spark, ramp_rows(5))).drop("temperature")
+    out = repair_live(wide).collect()
+    assert all(r["temperature"] == 15.0 for r in out)
