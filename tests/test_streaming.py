@@ -14,10 +14,10 @@ WEATHER = "station_id long, time timestamp, wind_speed double, wind_direction in
 
 
 def measurements(spark):
-    """Made-up landed readings of two stations over 60 hours, some late, one repeated, one too late."""
+    """Made-up landed readings of two stations over 200 hours, some late, one repeated, one too late."""
     rows, rid = [], 0
     for st in (1, 2):
-        for h in range(60):
+        for h in range(200):
             end = T0 + dt.timedelta(hours=h)
             for p, v in (("pm25", 5.0 + (h * 7 + st) % 11), ("Temperature ", 1.0 + h % 5)):
                 rid += 1
@@ -40,14 +40,14 @@ def expected(spark, df, weather):
 
 def test_stream_equals_batch_across_restarts(spark, tmp_path):
     df = measurements(spark)
-    weather = spark.createDataFrame([(1, T0 + dt.timedelta(hours=h), 2.0, 90, 990.0, T0) for h in range(0, 60, 2)], WEATHER)
+    weather = spark.createDataFrame([(1, T0 + dt.timedelta(hours=h), 2.0, 90, 990.0, T0) for h in range(0, 200, 2)], WEATHER)
     base = spark.createDataFrame([], FEATURE_HISTORY)
     landing, root = str(tmp_path / "landing"), str(tmp_path / "job")
     far = dt.datetime(2030, 1, 1)
-    land(df, landing, [(dt.datetime(2000, 1, 1), T0 + dt.timedelta(hours=20)), (T0 + dt.timedelta(hours=20), T0 + dt.timedelta(hours=40))])
+    land(df, landing, [(dt.datetime(2000, 1, 1), T0 + dt.timedelta(hours=90)), (T0 + dt.timedelta(hours=90), T0 + dt.timedelta(hours=131))])
     first = run_stream_refresh(spark, landing, weather, base, root)
     assert first.count() > 0
-    land(df, landing, [(T0 + dt.timedelta(hours=40), T0 + dt.timedelta(days=3)), (T0 + dt.timedelta(days=3), far)])
+    land(df, landing, [(T0 + dt.timedelta(hours=131), T0 + dt.timedelta(hours=170)), (T0 + dt.timedelta(hours=170), far)])
     again = run_stream_refresh(spark, landing, weather, base, root)
     want = expected(spark, df, weather)
     assert compare(again, want) == []
