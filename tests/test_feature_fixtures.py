@@ -196,3 +196,17 @@ def test_absent_temperature_gets_default(spark):
     wide = hourly_wide(readings_df(spark, ramp_rows(5))).drop("temperature")
     out = repair_live(wide).collect()
     assert all(r["temperature"] == 15.0 for r in out)
+
+
+def test_without_weather_the_weather_columns_are_absent(spark):
+    out = station_features(hourly_wide(readings_df(spark, ramp_rows(30))), None)
+    for c in ("surface_pressure", "wind_speed", "wind_direction", "pm25_wind_interaction", "temp_humidity_interaction"):
+        assert c not in out.columns
+    assert out.count() == 30
+
+
+def test_declared_parameter_without_data_is_a_null_column(spark):
+    rows = [r for r in ramp_rows(30) if r[2] == "pm25"]
+    wide = hourly_wide(readings_df(spark, rows))
+    assert "temperature" in wide.columns
+    assert wide.filter(F.col("temperature").isNotNull()).count() == 0
