@@ -74,8 +74,7 @@ def load_latest(spark: SparkSession, runs_path: str) -> tuple[int, PipelineModel
         .filter((F.col("status") == "FINISHED") & F.col("version").isNotNull() & F.col("artifact_path").isNotNull())
         .orderBy(F.col("version").desc())
         .select("version", "artifact_path")
-        .limit(50)
-        .collect()
+        .toLocalIterator()
     )
     for r in rows:
         try:
