@@ -24,3 +24,29 @@ def test_measurement_scan_prunes_columns(spark):
     text = plan_text(readings_jobs.late_readings(spark, data_dir("sf0.001")))
     schema = re.search(r"ReadSchema: struct<([^>]*)>", text).group(1)
     assert "unit" not in schema and "sensor_id" not in schema
+
+
+def _without_broadcast_or_adaptive(spark):
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return saved
+
+
+def test_feature_chain_shuffles(spark):
+    """Raw readings once on (station, instant), pivoted rows once on station, then one shuffle per join side."""
+    saved = _without_broadcast_or_adaptive(spark)
+    try:
+        text = plan_text(readings_jobs.station_features_job(spark, data_dir("sf0.001")))
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", text)
+    assert len(exchanges) == 4, exchanges
+    assert sum(1 for e in exchanges if e.startswith("station_id") and "ts" in e and "__hour" not in e) == 1
+    assert text.count("Sort [station_id") >= 1
+
+
+def test_latest_row_is_limited_before_the_shuffle(spark):
+    text = plan_text(history_jobs.latest_feature_row(spark, data_dir("sf0.001")))
+    assert "WindowGroupLimit" in text and "Partial" in text
