@@ -232,3 +232,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents: 3-word shingles, at most 2 differing bits."""
     return near_duplicates(documents(spark, folder), shingle_words=3, max_bits=2)
+
+
+def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group, the one with the smallest doc_id.
+
+    Rows that repeat a doc_id are one document. Rows without doc_id can't be told apart and stay.
+    """
+    groups = near_duplicates(docs, shingle_words, max_bits)
+    first = groups.select(F.col("component_id").alias("doc_id")).filter("doc_id IS NOT NULL").distinct()
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.select(*(F.col(f"`{c}`") for c in docs.columns)).union(docs.filter("doc_id IS NULL"))
