@@ -33,13 +33,16 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
-def id_block(doc_id: Column, width: int) -> Column:
+BLOCK_BITS = 12
+
+
+def id_block(doc_id: Column) -> Column:
     """Number of the id range that holds ``doc_id``.
 
-    A range holds at most ``width`` different ids however the ids are spread, and ranges
-    follow each other in id order, so work by range needs no sampling and no global sort.
+    A range holds at most 4,096 different ids however the ids are spread, and ranges follow each
+    other in id order, so work by range needs no sampling and no global sort.
     """
-    return F.floor(doc_id / F.lit(width)).cast("long")
+    return F.shiftright(doc_id.cast("long"), BLOCK_BITS)
 
 
 def settled(df: DataFrame) -> DataFrame:
