@@ -21,7 +21,9 @@ DENSITIES = (32, 128, 512, 2048)
 """One term in so many is in a subset of each density."""
 SUBSETS = 16
 SMALL_HEADS = 1_000_000
-NO_TERM = 0
+NO_TERM = 42
+"""The hash of an empty list."""
+LEXICON_WORDS = 1 << 16
 
 
 def distinct_terms(text: Column) -> Column:
@@ -31,39 +33,48 @@ def distinct_terms(text: Column) -> Column:
 
 
 def medium_terms(docs: DataFrame, least: float = LEAST_SHARE, most: float = MOST_SHARE) -> Column:
-    """The lexicon, as one array of term hashes: terms in the chosen band of document frequency."""
+    """The lexicon: terms in the chosen band of document frequency, as a bitmap of their hashes.
+
+    The bitmap is an array of 64-bit words. Its size is fixed; it lets through a term outside the band
+    about as often as the lexicon fills it, under one time in a hundred, and always the same ones.
+    """
     total = docs.count()
     used = docs.select(F.explode(distinct_terms(F.col("text"))).alias("term")).groupBy("term").count()
     band = used.filter((F.col("count") >= least * total) & (F.col("count") <= max(1.0, most * total)))
-    return band.agg(F.sort_array(F.collect_list("term")).alias("terms")).scalar()
-
-
-def with_hashes(docs: DataFrame, lexicon: Column, **texts: Column) -> DataFrame:
-    """``docs`` with a column of hashes for each named text.
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), _bit(F.col("term")))
+    words = band.groupBy(_word(F.col("term")).alias("id")).agg(F.bit_or(one).alias("bits"))
+    every = docs.sparkSession.range(LEXICON_WORDS).join(words, "id", "left").fillna(0, ["bits"])
+    return every.agg(F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"]).scalar()
 
-    There is one hash per lexicon subset, 0 where the text has no term in it, and last the hash of
-    all its terms in the lexicon, or of all its terms if none is.
-    """
-    terms = docs.withColumns({f"{name}_terms": distinct_terms(text) for name, text in texts.items()})
-    kept = terms.withColumns({f"{name}_kept": F.sort_array(F.array_intersect(f"{name}_terms", lexicon)) for name in texts})
-    hashed = kept.withColumns({name: _subset_hashes(F.col(f"{name}_kept"), F.col(f"{name}_terms")) for name in texts})
-    return hashed.drop(*(f"{name}_{part}" for name in texts for part in ("terms", "kept")))
 
+def _word(term: Column) -> Column:
+    return F.shiftrightunsigned(term, 6).bitwiseAND(F.lit(LEXICON_WORDS - 1))
 
-def _subset_hashes(kept: Column, terms: Column) -> Column:
-    hashes = [_hashes_at(kept, i, density) for i, density in enumerate(DENSITIES)]
-    return F.concat(*hashes, F.array(F.xxhash64(F.when(F.size(kept) > 0, kept).otherwise(F.sort_array(terms)))))
 
+def _bit(term: Column) -> Column:
+    return term.bitwiseAND(F.lit(63)).cast("int")
 
-def _hashes_at(kept: Column, i: int, density: int) -> Column:
-    draw = lambda term: F.pmod(F.shiftrightunsigned(term, 12 * i), F.lit(density))
-    in_any = F.filter(kept, lambda term: draw(term) < SUBSETS)
 
-    def one(subset: Column) -> Column:
-        own = F.filter(in_any, lambda term: draw(term) == subset)
-        return F.when(F.size(own) > 0, F.xxhash64(own)).otherwise(F.lit(NO_TERM))
+def with_hashes(docs: DataFrame, lexicon: Column, **texts: Column) -> DataFrame:
+    """``docs`` with a column of hashes for each named text.
 
-    return F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), one)
+    There is one hash per lexicon subset, ``NO_TERM`` where the text has no term in it, and last the
+    hash of all its terms in the lexicon, or of all its terms if none is.
+    """
+    bits = free_name(docs, "lexicon_bits")
+    known = lambda term: F.call_function("getbit", F.get(F.col(bits), _word(term).cast("int")), _bit(term)) == 1
+    draw = lambda term, i: F.pmod(F.shiftrightunsigned(term, 12 * i), F.lit(DENSITIES[i]))
+    levels = range(len(DENSITIES))
+
+    df = docs.withColumns({f"{x}_terms": distinct_terms(text) for x, text in texts.items()}).withColumn(bits, lexicon)
+    df = df.withColumns({f"{x}_kept": F.sort_array(F.filter(f"{x}_terms", known)) for x in texts}).drop(bits)
+    df = df.withColumns({f"{x}_{i}": F.filter(f"{x}_kept", lambda t: draw(t, i) < SUBSETS) for x in texts for i in levels})
+    for x in texts:
+        # One expression per subset, so that a density's terms are picked out once and not for every subset.
+        subsets = [F.xxhash64(F.filter(f"{x}_{i}", lambda t: draw(t, i) == s)) for i in levels for s in range(SUBSETS)]
+        whole = F.when(F.size(f"{x}_kept") > 0, F.col(f"{x}_kept")).otherwise(F.sort_array(f"{x}_terms"))
+        df = df.withColumn(x, F.array(*subsets, F.xxhash64(whole)))
+    return df.drop(*(f"{x}_{part}" for x in texts for part in ("terms", "kept", *levels)))
 
 
 def likeness(a: Column, b: Column) -> Column:
