@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,9 @@ END = 2
 """Token id that closes each document."""
 NO_ID = -(1 << 63)
 """Stands for a null doc_id in a shard; such documents come first."""
-KNOWN_WORDS = 500_000
-"""Words whose ids an encoder remembers at once."""
+TEXTS = 512
+"""Texts that are split into words at a time."""
+ONE_BLANK = bytes.maketrans(BLANKS.encode(), b" " * len(BLANKS))
 SHARD = "shard long, doc_ids binary, lengths binary, planes array<binary>, ranks array<binary>"
 
 
@@ -45,42 +47,38 @@ class WordEncoder:
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         latin = filter(str.isalpha, map(chr, range(0x80, 0x250)))
         self.letters = {ord(c): as_bytes.pre_tokenize_str(c)[0][0] for c in latin if c == c.lower()}
-        self.clear()
+        self.marks = {m: self.tokenizer.encode(m, add_special_tokens=False).ids for m in (".", ",", "")}
 
-    def clear(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids, self.sizes = [np.zeros(0, np.uint16)], [np.zeros(0, np.int64)]
-
-    def _learn(self, words: list[str]) -> None:
-        ids: dict[str, list[int]] = {}
-        rest = []
+    def word_ids(self, words: list[str]) -> Iterator[list[int]]:
+        """Ids of each word. Latin letters with at most one mark after them go straight to the model."""
+        merge = self.tokenizer.model.tokenize
         for word in words:
-            plain = word.translate(self.letters)
-            if word.isalpha() and word.islower() and len(plain) == len(word.encode()):
-                ids[word] = [t.id for t in self.tokenizer.model.tokenize(plain)]
+            letters, mark = (word[:-1], word[-1]) if word[-1:] in (".", ",") else (word, "")
+            plain = letters if letters.isascii() else letters.translate(self.letters)
+            if letters.isalpha() and letters.islower() and len(plain) == len(letters.encode()):
+                yield [t.id for t in merge(plain)] + self.marks[mark]
             else:
-                rest.append(word)
-        found = self.tokenizer.encode_batch(rest, add_special_tokens=False)
-        ids |= {word: e.ids for word, e in zip(rest, found, strict=True)}
-        self.known |= {word: len(self.known) + i for i, word in enumerate(words)}
-        self.sizes.append(np.array([len(ids[w]) for w in words], np.int64))
-        self.ids.append(np.array([i for w in words for i in ids[w]], np.uint16))
+                yield self.tokenizer.encode(word, add_special_tokens=False).ids
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, END after each; number of ids per text)."""
-        blanks = str.maketrans(dict.fromkeys(BLANKS, " "))
-        split = [(t or "").translate(blanks).split(" ") for t in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.clear()
-        self._learn(list({w for words in split for w in words}.difference(self.known)))
-        self.ids, self.sizes = [np.concatenate(self.ids)], [np.concatenate(self.sizes)]
-        which = np.fromiter((self.known[w] for words in split for w in words), np.int64)
-        sizes, first = self.sizes[0][which], np.cumsum(self.sizes[0])[which] - self.sizes[0][which]
-        before = np.cumsum(sizes) - sizes
-        ids = self.ids[0][np.arange(sizes.sum()) + np.repeat(first - before, sizes)]
-        ends = np.cumsum([len(words) for words in split])
-        total = np.concatenate([[0], np.cumsum(sizes)])[ends]
-        return np.insert(ids, total, END), np.diff(total, prepend=0) + 1
+        known: dict[str, int] = {}
+        ids, sizes, out, lengths = np.zeros(0, np.uint16), np.zeros(0, np.int64), [], []
+        for start in range(0, len(texts), TEXTS):
+            split = [(t or "").encode().lower().translate(ONE_BLANK).decode().split(" ") for t in texts[start : start + TEXTS]]
+            new = list({w for words in split for w in words}.difference(known))
+            known |= {w: len(known) + i for i, w in enumerate(new)}
+            found = list(self.word_ids(new))
+            sizes = np.concatenate([sizes, np.array([len(x) for x in found], np.int64)])
+            ids = np.concatenate([ids, np.array(list(chain.from_iterable(found)), np.uint16)])
+            which = np.array(list(map(known.__getitem__, chain.from_iterable(split))), np.int64)
+            taken, first = sizes[which], (np.cumsum(sizes) - sizes)[which]
+            ends = np.cumsum(taken)
+            text = ids[np.arange(taken.sum()) + np.repeat(first - ends + taken, taken)]
+            total = np.concatenate([[0], ends])[np.cumsum([len(words) for words in split])]
+            out.append(np.insert(text, total, END))
+            lengths.append(np.diff(total, prepend=0) + 1)
+        return np.concatenate(out), np.concatenate(lengths)
 
 
 @cache
