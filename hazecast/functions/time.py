@@ -8,9 +8,13 @@ dates, so text is first held to the ISO shape and only then parsed.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = dt.datetime(1970, 1, 1)
+
 ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?$"
 _OFFSET = r"[+-]\d{2}:\d{2}$"
 
@@ -19,6 +23,23 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def epoch_micros(instant: dt.datetime) -> int:
+    """Microseconds since 1970 of a Python instant; one without a zone is UTC."""
+    if instant.tzinfo is not None:
+        instant = instant.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return (instant - EPOCH) // dt.timedelta(microseconds=1)
+
+
+def utc_instant(micros: int) -> dt.datetime:
+    """The UTC instant (without a zone) that many microseconds after 1970."""
+    return EPOCH + dt.timedelta(microseconds=micros)
+
+
+def utc_lit(instant: dt.datetime) -> Column:
+    """A timestamp literal that doesn't depend on the machine's time zone, as ``lit`` of a datetime does."""
+    return F.timestamp_micros(F.lit(epoch_micros(instant)))
+
+
 def is_iso_instant(text: Column | str) -> Column:
     """True when ``text`` has the ISO-8601 instant shape (the date may still be impossible)."""
     return _col(text).rlike(ISO_INSTANT)

@@ -12,6 +12,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazecast.functions.time import utc_lit
+from hazecast.ml.forecaster import load_model
 from hazecast.schemas import MODEL_RUNS
 
 MODEL_NAME = "pm25_forecaster"
@@ -36,7 +38,7 @@ def run_record(
     n_features: int,
     n_train_rows: int,
     summary: DataFrame,
-    artifact_path: str,
+    artifact_path: str | None,
     started_at: dt.datetime,
 ) -> DataFrame:
     """One finished run as a row of the run log; ``summary`` holds the mean fold metrics."""
@@ -45,7 +47,7 @@ def run_record(
         F.lit(EXPERIMENT).alias("experiment"),
         F.lit(MODEL_NAME).alias("model_name"),
         F.lit(version).cast("int").alias("version"),
-        F.lit(started_at).cast("timestamp").alias("started_at"),
+        utc_lit(started_at).alias("started_at"),
         F.current_timestamp().alias("ended_at"),
         F.lit("FINISHED").alias("status"),
         F.lit(params_json).alias("params"),
@@ -54,7 +56,7 @@ def run_record(
         F.col("cv_r2_mean").cast("double"),
         F.col("cv_rmse_mean").cast("double"),
         F.col("cv_mae_mean").cast("double"),
-        F.lit(artifact_path).alias("artifact_path"),
+        F.lit(artifact_path).cast("string").alias("artifact_path"),
     )
 
 
@@ -72,13 +74,11 @@ def load_latest(spark: SparkSession, runs_path: str) -> tuple[int, PipelineModel
     rows = (
         read_runs(spark, runs_path)
         .filter((F.col("status") == "FINISHED") & F.col("version").isNotNull() & F.col("artifact_path").isNotNull())
-        .orderBy(F.col("version").desc())
+        .orderBy(F.col("version").desc(), F.col("ended_at").desc())
         .select("version", "artifact_path")
         .toLocalIterator()
     )
     for r in rows:
-        try:
-            return r["version"], PipelineModel.load(r["artifact_path"])
-        except Exception:
-            continue
+        if (model := load_model(r["artifact_path"])) is not None:
+            return r["version"], model
     return None

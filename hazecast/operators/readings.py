@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.functions.time import parse_instant
+from hazecast.functions.time import parse_instant, utc_lit
 
 READING_COLUMNS = ["reading_id", "station_id", "sensor_id", "parameter", "ts", "value", "received_at"]
 
@@ -49,12 +49,12 @@ def normalize_readings(measurements: DataFrame) -> DataFrame:
 
 def known_at(readings: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Readings that had landed by ``as_of``."""
-    return readings.filter(F.col("received_at") <= F.lit(as_of))
+    return readings.filter(F.col("received_at") <= utc_lit(as_of))
 
 
 def in_window(readings: DataFrame, start: dt.datetime, end: dt.datetime, ts: str = "ts") -> DataFrame:
     """Readings with ``start < ts <= end``: a stamp is a period end, so ``start`` belongs to the window before."""
-    return readings.filter((F.col(ts) > F.lit(start)) & (F.col(ts) <= F.lit(end)))
+    return readings.filter((F.col(ts) > utc_lit(start)) & (F.col(ts) <= utc_lit(end)))
 
 
 def accepted_within(max_delay: dt.timedelta) -> Column:

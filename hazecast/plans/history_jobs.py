@@ -15,6 +15,7 @@ from hazecast.operators.features import BASE_MEASURES, training_rows
 from hazecast.operators.fill import fill_by_time
 from hazecast.plans.common import table
 from hazecast.schemas import LABEL, MODEL_FEATURES
+from hazecast.session import written
 
 
 def feature_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -95,8 +96,8 @@ def training_input_example(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def folded_training_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Training rows tagged with every fold that uses them; the matrix is persisted, as it is scanned twice."""
-    tm = training_matrix(spark, base_dir).persist()
+    """Training rows tagged with every fold that uses them; the matrix is stored, as it is scanned twice."""
+    tm = written(training_matrix(spark, base_dir), "training-rows")
     return assign_folds(tm, fold_boundaries(tm))
 
 

@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def ensure_utc(spark: SparkSession) -> None:
@@ -46,6 +46,12 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/hazecast/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def written(rows: DataFrame, job: str) -> DataFrame:
+    """``rows`` computed once, stored in a fresh folder of ``job`` and read from there."""
+    rows.write.parquet(path := job_dir(rows.sparkSession, job))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def cache_dir(spark: SparkSession, name: str) -> str:
     """A stable folder under the shared folder for artifacts reused across runs."""
     return f"{shared_dir(spark)}/hazecast/{name}"

@@ -72,9 +72,9 @@ def tail_starts(spark: SparkSession, state: DataFrame, spans: DataFrame, radius:
     pending = spans
     margin = FIRST_MARGIN
     while not pending.isEmpty():
-        lowest = pending.agg(F.min("lo")).first()[0] - margin
+        lowest = pending.agg(F.to_date(F.min("lo") - F.lit(margin))).first()[0]
         window = (
-            _wide_instants(state.filter(F.col(DAY) >= F.lit(lowest.date())))
+            _wide_instants(state.filter(F.col(DAY) >= F.lit(lowest)))
             .select("station_id", "ts")
             .join(pending.select("station_id", "lo"), "station_id")
             .filter((F.col("ts") < F.col("lo")) & (F.col("ts") >= F.col("lo") - F.lit(margin)))
@@ -115,13 +115,15 @@ def _replace_tails(
     if old is None:
         store.write_dated(incoming, path)
         return
-    lowest = starts.agg(F.min("keep_from"), F.count(F.when(F.col("keep_from").isNull(), 1))).first()
-    # Whole dates are rewritten, so every row of the first rewritten date must be carried.
-    dated = old if lowest[1] > 0 or lowest[0] is None else old.filter(F.to_date("timestamp") >= F.lit(lowest[0].date()))
+    # Whole dates are rewritten, and only those where a touched station had rows in its tail or gets some.
+    replaced = old.join(tails, "station_id").filter(in_tail).select(F.to_date("timestamp").alias("date"))
+    dates = replaced.union(incoming.select(F.to_date("timestamp"))).distinct().checkpoint(eager=True)
+    dated = old.withColumn("date", F.to_date("timestamp")).join(dates, "date", "left_semi").drop("date")
     kept = dated.join(tails, "station_id", "left_anti").unionByName(
         dated.join(tails, "station_id").filter(~in_tail).drop("__from")
     )
-    store.overwrite_dates(spark, path, kept.select(*FEATURE_COLUMNS).unionByName(incoming.select(*FEATURE_COLUMNS)))
+    rows = kept.select(*FEATURE_COLUMNS).unionByName(incoming.select(*FEATURE_COLUMNS))
+    store.overwrite_dates(spark, path, rows, dates)
 
 
 def refresh_batch(
@@ -155,8 +157,8 @@ def refresh_batch(
 
     state = _state(spark, state_dir)
     starts = tail_starts(spark, state, spans)
-    deepest = starts.agg(F.min("need_from"), F.count(F.when(F.col("need_from").isNull(), 1))).first()
-    scoped = state if deepest[1] > 0 or deepest[0] is None else state.filter(F.col(DAY) >= F.lit(deepest[0].date()))
+    deepest = starts.agg(F.to_date(F.min("need_from")), F.count(F.when(F.col("need_from").isNull(), 1))).first()
+    scoped = state if deepest[1] > 0 or deepest[0] is None else state.filter(F.col(DAY) >= F.lit(deepest[0]))
     tail_input = scoped.join(starts.select("station_id", "need_from"), "station_id").filter(
         F.col("need_from").isNull() | (F.col("ts") >= F.col("need_from"))
     ).drop("need_from", DAY)

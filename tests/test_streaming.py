@@ -57,3 +57,18 @@ def test_stream_equals_batch_across_restarts(spark, tmp_path):
     assert [r["reading_id"] for r in late] == [10_000]
     table = spark.read.parquet(f"{root}/feature_table").select(*FEATURE_COLUMNS)
     assert compare(table, want.reindex(columns=FEATURE_COLUMNS)) == []
+
+
+def test_dates_without_rows_left_are_emptied(spark, tmp_path):
+    """A late temperature puts the fill of a lone PM2.5 row out of reach; made-up readings."""
+    late = dt.datetime(2025, 12, 3)
+    items = [(1, "temperature", T0), (2, "relativehumidity", T0), (3, "pm25", T0 + dt.timedelta(hours=26))]
+    items += [(10 + i, "temperature" if i % 2 else "pm25", T0 + dt.timedelta(hours=60 + i)) for i in range(4)]
+    rows = [(i, 1, i, p, "u", ts.isoformat() + "Z", 5.0, T0 + dt.timedelta(hours=70)) for i, p, ts in items]
+    rows += [(50 + i, 1, 9, "relativehumidity", "u", (T0 + dt.timedelta(hours=20 + i)).isoformat() + "Z", 40.0, late + dt.timedelta(days=4)) for i in range(5)]
+    df = spark.createDataFrame(rows, MEASUREMENTS)
+    weather, base = spark.createDataFrame([], WEATHER), spark.createDataFrame([], FEATURE_HISTORY)
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "job")
+    middle = late + dt.timedelta(days=2)
+    land(df, landing, [(dt.datetime(2000, 1, 1), middle), (middle, dt.datetime(2030, 1, 1))])
+    assert compare(run_stream_refresh(spark, landing, weather, base, root), expected(spark, df, weather)) == []
