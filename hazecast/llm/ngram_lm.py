@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.llm.common import documents, id_block, settled
+from hazecast.llm.common import documents, id_block
 
 END = np.uint64(2)
 """Stands for the end of a text, which is also the state in which the next one starts."""
@@ -71,15 +71,14 @@ def _rows(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
 
-def _training_counts(texts: list[str | None], learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All different keys of the texts, sorted, and how often the texts to learn from have them."""
-    tokens, pairs, lengths = token_stream(texts)
-    keys, which = np.unique(np.concatenate([tokens, pairs]), return_inverse=True)
-    return keys, np.bincount(which, np.tile(np.repeat(learn, lengths), 2), len(keys)).astype(np.int64)
+def _training_counts(stream: np.ndarray, learn: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(different keys of a stream, sorted; how many are to learn from; where each of the stream's keys is)."""
+    keys, which = np.unique(stream, return_inverse=True)
+    return keys, np.bincount(which, learn, len(keys)).astype(np.int64), which
 
 
-def count_arcs(docs: DataFrame) -> DataFrame:
-    """Corpus counts of tokens and pairs, for each block of ``docs`` (block, text, learn).
+def count_arcs(docs: DataFrame, with_pairs: bool = True) -> DataFrame:
+    """Corpus counts of tokens and, if asked, pairs, for each block of ``docs`` (block, text, learn).
 
     A row answers a block: ``n_tokens`` keys whose count in the corpus differs from that in the block's own
     texts, with the former. Rows without block have a shard's sums: tokens, and different tokens.
@@ -91,7 +90,11 @@ def count_arcs(docs: DataFrame) -> DataFrame:
             blocks, texts, learn = batch.column(0).to_numpy(), batch.column(1).to_pylist(), batch.column(2).to_numpy(zero_copy_only=False)
             for block in np.unique(blocks):
                 own = np.flatnonzero(blocks == block)
-                keys, counts = _training_counts([texts[i] for i in own], learn[own])
+                tokens, pairs, lengths = token_stream([texts[i] for i in own])
+                counted = np.repeat(learn[own], lengths)
+                if with_pairs:
+                    tokens, counted = np.concatenate([tokens, pairs]), np.tile(counted, 2)
+                keys, counts, _ = _training_counts(tokens, counted)
                 cuts = np.searchsorted(keys, np.arange(shards + 1, dtype=object) * (1 << 64) // shards) if shards > 1 else [0, len(keys)]
                 parts = [(s, keys[a:b], counts[a:b]) for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b]
                 yield _rows([(int(block), s, *_packed(k, c), len(k), 0) for s, k, c in parts])
@@ -119,8 +122,7 @@ def walk(texts: list[str | None], learn: np.ndarray, known: tuple[np.ndarray, np
     ``known`` has sorted keys and their counts in the corpus; the texts' own counts hold for all others.
     """
     tokens, pairs, lengths = token_stream(texts)
-    keys, which = np.unique(np.concatenate([tokens, pairs]), return_inverse=True)
-    counts = np.bincount(which, np.tile(np.repeat(learn, lengths), 2), len(keys)).astype(np.int64)
+    keys, counts, which = _training_counts(np.concatenate([tokens, pairs]), np.tile(np.repeat(learn, lengths), 2))
     counts[np.searchsorted(keys, known[0])] = known[1]
     count, arc = counts[which[: len(tokens)]], counts[which[len(tokens) :]]
     ends = counts[np.searchsorted(keys, END)]
@@ -145,8 +147,8 @@ def score_texts(docs: DataFrame, held_out: Column, smoothing: float = SMOOTHING)
         "text",
         (~F.coalesce(held_out, F.lit(False))).alias("learn"),
     )
-    arcs = settled(count_arcs(rows))
-    n, v = arcs.filter("block IS NULL").agg(F.sum("n_tokens"), F.sum("n_types")).first()
+    # The sums come first, from single tokens only: that reads the texts once more, but arcs are never stored.
+    n, v = count_arcs(rows, with_pairs=False).filter("block IS NULL").agg(F.sum("n_tokens"), F.sum("n_types")).first()
     n, v = n or 0, v or 0
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
@@ -159,9 +161,8 @@ def score_texts(docs: DataFrame, held_out: Column, smoothing: float = SMOOTHING)
         return pa.table([c if isinstance(c, pa.ChunkedArray) else pa.array(c) for c in columns], [c.split()[0] for c in result.split(", ")])
 
     result = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    answers = arcs.filter("block IS NOT NULL").select("block", "keys", "counts", "n_tokens")
-    scored = rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, result)
-    return scored
+    answers = count_arcs(rows).filter("block IS NOT NULL").select("block", "keys", "counts", "n_tokens")
+    return rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, result)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
