@@ -25,7 +25,7 @@ from hazecast.schemas import FEATURE_COLUMNS, LABEL, MODEL_FEATURES
 
 BASE_MEASURES = ["pm25", "temperature", "relativehumidity", "wind_speed", "wind_direction", "surface_pressure"]
 
-# Serving defaults for weather columns a live frame lacks entirely.
+# Serving defaults for the weather of a station without any.
 WEATHER_DEFAULTS = {"wind_speed": 5.0, "wind_direction": 180.0, "surface_pressure": 1013.25}
 # Serving defaults for every measure a live frame lacks entirely: temperature in °C,
 # relative humidity in %, wind speed in km/h, wind direction in degrees, pressure in hPa.
@@ -116,6 +116,29 @@ def station_features(
     return usable(out, require_label).select(*[k for k in keys if k not in FEATURE_COLUMNS], *FEATURE_COLUMNS)
 
 
+def repair_history(features: DataFrame) -> DataFrame:
+    """Stored feature rows, one per station and instant, with everything derived computed anew.
+
+    Rows of one key give each base measure its largest value. An interaction that none of them has
+    stays null, as the row was written without weather. One shuffle by station serves the merge and
+    the windows. Repairing the result again changes nothing.
+    """
+    interactions = ["pm25_wind_interaction", "temp_humidity_interaction"]
+    known = {c: F.max(F.nanvl(c, F.lit(None).cast("double"))) for c in BASE_MEASURES + interactions}
+    merged = features.repartition("station_id").groupBy("station_id", "timestamp").agg(*(v.alias(c) for c, v in known.items()))
+    out = add_calendar(add_pm25_windows(merged))
+    return out.withColumns(
+        {
+            "pm25_wind_interaction": F.when(
+                F.col("pm25_wind_interaction").isNotNull(), wind_interaction("pm25_lag_1h", "wind_speed")
+            ),
+            "temp_humidity_interaction": F.when(
+                F.col("temp_humidity_interaction").isNotNull(), temp_humidity_interaction("temperature", "relativehumidity")
+            ),
+        }
+    ).select(*FEATURE_COLUMNS)
+
+
 def training_rows(features: DataFrame, require_label: bool = True) -> DataFrame:
     """Stored feature rows made ready for the model.
 

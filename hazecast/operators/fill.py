@@ -56,7 +56,8 @@ def fill_by_time(
     Several rows may share an instant; the donor value at an instant is the largest of
     its rows. Frames are ranges over the instant, so rows at the same instant never
     feed each other. Both directions run as running frames (one ascending, one
-    descending sort inside the same partitioning), so the cost stays n log n per series.
+    descending sort inside the same partitioning), so the cost stays n log n per series and
+    one shuffle serves all windows.
     """
     keys = list(keys)
     micros = F.unix_micros(F.col(ts))
@@ -64,7 +65,7 @@ def fill_by_time(
     before = Window.partitionBy(*keys).orderBy(micros).rangeBetween(Window.unboundedPreceding, -1)
     after = Window.partitionBy(*keys).orderBy(-micros).rangeBetween(Window.unboundedPreceding, -1)
     donors = {c: f"__donor_{c}" for c in cols}
-    out = df.withColumns({d: F.max(c).over(same_instant) for c, d in donors.items()})
+    out = df.repartition(*keys).withColumns({d: F.max(c).over(same_instant) for c, d in donors.items()})
     out = out.withColumns(
         {
             c: F.coalesce(

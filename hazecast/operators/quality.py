@@ -48,6 +48,15 @@ def late_readings(readings: DataFrame) -> DataFrame:
     )
 
 
+def late_by_day(late: DataFrame) -> DataFrame:
+    """Per station and UTC day of the period end: distinct readings and their largest delay in hours."""
+    delay_us = F.unix_micros("received_at") - F.unix_micros("ts")
+    once = late.groupBy("station_id", F.to_date("ts").alias("day"), "reading_id").agg(F.max(delay_us).alias("delay_us"))
+    return once.groupBy("station_id", "day").agg(
+        F.count("*").alias("n_readings"), (F.max("delay_us") / F.lit(_HOUR_US)).alias("max_delay_hours")
+    )
+
+
 def readings_quality(measurements: DataFrame) -> DataFrame:
     """Per station and clean parameter: rows, repeats, bad period ends, null/NaN/negative values, time range."""
     ts = parse_instant("period_end")

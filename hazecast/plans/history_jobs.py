@@ -11,7 +11,7 @@ from hazecast.functions.bands import risk_band
 from hazecast.functions.interactions import temp_humidity_interaction, wind_interaction
 from hazecast.operators import quality
 from hazecast.operators.evaluation import assign_folds, cv_summary, fold_boundaries, fold_metrics
-from hazecast.operators.features import BASE_MEASURES, training_rows
+from hazecast.operators.features import BASE_MEASURES, normalize_frame, training_rows
 from hazecast.operators.fill import fill_by_time
 from hazecast.plans.common import table
 from hazecast.schemas import LABEL, MODEL_FEATURES
@@ -75,13 +75,15 @@ def latest_feature_row(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pm25_trend(spark: SparkSession, base_dir: str, days: int = 14) -> DataFrame:
     """Stored PM2.5 over the ``days`` before each station's newest row."""
-    fh = feature_history(spark, base_dir)
-    newest = F.max("timestamp").over(Window.partitionBy("station_id"))
-    return (
-        fh.select("station_id", "timestamp", "pm25", newest.alias("__newest"))
-        .filter(F.col("timestamp") > F.col("__newest") - F.lit(dt.timedelta(days=days)))
-        .drop("__newest")
-    )
+    rows = feature_history(spark, base_dir).select("station_id", "timestamp", "pm25")
+    newest = rows.groupBy("station_id").agg(F.max("timestamp").alias("__newest"))
+    recent = F.col("timestamp") > F.col("__newest") - F.lit(dt.timedelta(days=days))
+    return rows.join(newest, "station_id").filter(recent).drop("__newest")
+
+
+def full_trend(saved: DataFrame) -> DataFrame:
+    """All stored PM2.5 of a saved frame, whatever its column case and whether time is a column or the index."""
+    return normalize_frame(saved).select("station_id", "timestamp", "pm25")
 
 
 def training_matrix(spark: SparkSession, base_dir: str) -> DataFrame:

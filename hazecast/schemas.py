@@ -111,6 +111,14 @@ FEATURE_HISTORY = _struct(
     ("station_id", _L), ("timestamp", _TS),
     *[(c, _I if c in ("hour", "day_of_week") else _D) for c in FEATURE_TABLE_COLUMNS[2:]],
 )
+SENSOR_ANSWERS = _struct(
+    ("answer_id", _L), ("sensor_id", _L), ("mode", _S), ("slice_no", _I), ("page", _I), ("attempt", _I),
+    ("http_status", _I), ("error", _S), ("body", _S),
+)
+WEATHER_ANSWERS = _struct(
+    ("answer_id", _L), ("station_id", _L), ("mode", _S), ("slice_no", _I), ("start_date", _S), ("end_date", _S),
+    ("http_status", _I), ("body", _S),
+)
 MODEL_RUNS = _struct(
     ("run_id", _L), ("experiment", _S), ("model_name", _S), ("version", _I), ("started_at", _TS),
     ("ended_at", _TS), ("status", _S), ("params", _S), ("n_features", _I), ("n_train_rows", _L),
@@ -125,5 +133,7 @@ TABLES = {
     "weather_fetches": WEATHER_FETCHES,
     "weather_hours": WEATHER_HOURS,
     "feature_history": FEATURE_HISTORY,
+    "sensor_answers": SENSOR_ANSWERS,
+    "weather_answers": WEATHER_ANSWERS,
     "model_runs": MODEL_RUNS,
 }
