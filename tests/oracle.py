@@ -12,7 +12,7 @@ import pandas as pd
 
 PROJECT_TABLES = [
     "stations", "sensors", "measurements", "sensor_fetches", "weather_fetches",
-    "weather_hours", "feature_history", "model_runs",
+    "weather_hours", "feature_history", "model_runs", "sensor_answers", "weather_answers",
 ]
 
 
