@@ -158,8 +158,13 @@ def refresh_batch(
     state = _state(spark, state_dir)
     starts = tail_starts(spark, state, spans)
     deepest = starts.agg(F.to_date(F.min("need_from")), F.count(F.when(F.col("need_from").isNull(), 1))).first()
-    scoped = state if deepest[1] > 0 or deepest[0] is None else state.filter(F.col(DAY) >= F.lit(deepest[0]))
-    tail_input = scoped.join(starts.select("station_id", "need_from"), "station_id").filter(
+    if deepest[1] == 0 and deepest[0] is not None:
+        # No station's tail begins before this day, so no table is read before it.
+        since = F.lit(deepest[0])
+        state = state.filter(F.col(DAY) >= since)
+        weather_hours = weather_hours.filter(F.col("time") >= since)
+        base_table = base_table.filter(F.col("timestamp") >= since)
+    tail_input = state.join(starts.select("station_id", "need_from"), "station_id").filter(
         F.col("need_from").isNull() | (F.col("ts") >= F.col("need_from"))
     ).drop("need_from", DAY)
     feats = station_features(hourly_wide(tail_input), weather_hours).select(*FEATURE_COLUMNS)
