@@ -1,7 +1,8 @@
-"""Document quality from the text's form and from the standing of the site it comes from.
+"""Document quality from the text's form and words and from the standing of the site it comes from.
 
-A logistic model of a few shape measures, fitted on labelled documents, gives each document's
-evidence. Sites give the prior: the mean evidence of a host's documents is drawn toward the mean
+A logistic model of a few shape measures and of telling words, fitted on labelled documents, gives
+each document's evidence. Telling words are those that labelled good documents and the others (poor
+or toxic ones) use most unequally. Sites give the prior: the mean evidence of a host's documents is drawn toward the mean
 of all, and that of a path toward its host's, the more so the fewer documents it has. How hard a
 level pulls is estimated from how much its sites differ (empirical Bayes). A document is judged by
 its evidence with its path's prior in place of the global one.
@@ -24,9 +25,15 @@ from hazecast.llm.common import documents, free_name, settled
 
 MAX_EXAMPLES = 20_000
 """Labelled documents that the text model is fitted on at most, chosen by a hash of their id."""
+TELLING_WORDS = 128
+LEAST_RATIO = 8.0
+"""Log likelihood ratio that makes a word telling. One word in some 15,000 reaches it by chance."""
+WORD_SPREAD = 0.3
+"""Scale of the word measures in the fit, the same for all, so that the penalty holds rare words back."""
 KEEP_FROM = 0.5
 UPPER = string.ascii_uppercase.encode()
 DIGITS = string.digits.encode()
+SIGNS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 PLAIN = (string.ascii_letters + string.digits + string.whitespace + ".,;:'\"-()").encode() + bytes(range(128, 256))
 
 
@@ -49,6 +56,32 @@ def shape(text: str | None) -> tuple[float, ...]:
     )
 
 
+def distinct_words(text: str | None) -> set[bytes]:
+    """The different words of a text, A-Z in lower case, without ASCII punctuation."""
+    return set((text or "").encode().lower().translate(SIGNS).split())
+
+
+def telling_words(examples: DataFrame, most: int = TELLING_WORDS) -> list[bytes]:
+    """The words whose use differs most between ``examples`` (text, good) of both kinds.
+
+    Words are ranked by the likelihood ratio of two rates of documents using them against one.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text, good in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                words = pa.array(list(distinct_words(text)), pa.binary())
+                yield pa.RecordBatch.from_arrays([words, pa.array([good] * len(words), pa.int32())], ["word", "good"])
+
+    total, good = examples.agg(F.count("*"), F.sum("good")).first()
+    if not total or not 0 < good < total:
+        return []
+    fit = lambda k, n: sum(F.when(x > 0, x * F.log(x / n)).otherwise(0.0) for x in (k, n - k))
+    used = examples.mapInArrow(split, "word binary, good int").groupBy("word").agg(F.count("*").alias("n"), F.sum("good").alias("k"))
+    ratio = fit(F.col("k"), F.lit(good)) + fit(F.col("n") - F.col("k"), F.lit(total - good)) - fit(F.col("n"), F.lit(total))
+    return [bytes(r["word"]) for r in used.withColumn("ratio", ratio).filter(F.col("ratio") >= LEAST_RATIO).orderBy(F.desc("ratio"), "word").limit(most).collect()]
+
+
 def fit_logistic(x: np.ndarray, good: np.ndarray, ridge: float = 1.0, steps: int = 25) -> np.ndarray:
     """Weights (intercept first) of a logistic regression, by Newton steps."""
     x = np.column_stack([np.ones(len(x)), x])
@@ -63,32 +96,50 @@ def fit_logistic(x: np.ndarray, good: np.ndarray, ridge: float = 1.0, steps: int
     return w
 
 
-def fit_text_model(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> tuple[np.ndarray, float]:
-    """(weights over shape measures, share of good examples) from ``labels`` (doc_id, quality 0 or 1).
+class TextModel:
+    """Probability that a text is good, from its shape and the telling words in it."""
+
+    def __init__(self, weights: np.ndarray, words: list[bytes], base: float) -> None:
+        self.weights, self.base = weights, base
+        self.word_weights = dict(zip(words, weights[8:].tolist(), strict=True))
+
+    def evidence(self, text: str | None) -> float:
+        found = distinct_words(text).intersection(self.word_weights)
+        odds = self.weights[0] + np.dot(self.weights[1:8], shape(text)) + math.fsum(self.word_weights[w] for w in found)
+        return 1 / (1 + math.exp(-min(30.0, max(-30.0, odds))))
+
+
+def fit_text_model(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> TextModel:
+    """The model that ``labels`` (doc_id, quality 0 or 1, toxic 0 or 1) teach.
 
-    Without examples of both kinds the weights are zero: no text then says anything.
+    A document is good if its quality is 1 and it isn't toxic; of repeated labels the worst counts, and toxic
+    null is 0. Without examples of both kinds the weights are zero: no text then says anything.
     """
+    toxic = F.coalesce(F.col("toxic") == 1, F.lit(False))
     chosen = (
-        labels.filter("doc_id IS NOT NULL AND quality IN (0, 1)")
+        labels.filter(F.col("doc_id").isNotNull() & (F.col("quality").isin(0, 1) | toxic))
         .groupBy("doc_id")
-        .agg(F.max("quality").alias("quality"))
+        .agg(F.min(F.when(toxic, 0).otherwise(F.col("quality")).cast("int")).alias("good"))
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_examples)
     )
+    examples = settled(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "good").limit(2 * max_examples))
+    words = telling_words(examples)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [list(shape(t)) for t in batch.column(0).to_pylist()]
+            texts = batch.column(0).to_pylist()
+            rows = [[*shape(t), *(float(w in found) for w in words)] for t in texts for found in [distinct_words(t)]]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), batch.column(1)], ["x", "good"])
 
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("quality").cast("int"))
-    rows = texts.limit(2 * max_examples).mapInArrow(measure, "x array<double>, good int").toPandas()
+    rows = examples.mapInArrow(measure, "x array<double>, good int").toPandas()
     if rows["good"].nunique() < 2:
-        return np.zeros(8), 0.5
+        return TextModel(np.zeros(8), [], 0.5)
     x, good = np.stack(rows["x"]), rows["good"].to_numpy(float)
     mean, spread = x.mean(axis=0), x.std(axis=0) + 1e-9
+    spread[7:] = WORD_SPREAD
     w = fit_logistic((x - mean) / spread, good)
-    return np.r_[w[0] - (w[1:] * mean / spread).sum(), w[1:] / spread], float(good.mean())
+    return TextModel(np.r_[w[0] - (w[1:] * mean / spread).sum(), w[1:] / spread], words, float(good.mean()))
 
 
 def _pull(sites: DataFrame, parent: Column) -> float:
@@ -119,12 +170,11 @@ def judge_documents(
     measures at zero and are judged like any other. Every row gets a score, repeated rows the same.
     If the input has a column ``quality``, the new one is ``quality_``.
     """
-    weights, base = fit_text_model(docs, labels, max_examples)
+    model = fit_text_model(docs, labels, max_examples)
 
     @F.pandas_udf("double")
     def evidence(texts: pd.Series) -> pd.Series:
-        x = np.array([shape(t) for t in texts], np.float64).reshape(-1, 7)
-        return pd.Series(1 / (1 + np.exp(-np.clip(weights[0] + x @ weights[1:], -30, 30))))
+        return pd.Series([model.evidence(t) for t in texts], dtype=float)
 
     sums = lambda value: (
         F.count("*").alias("n"), F.sum(value).alias("total"), F.sum(F.col(value) * F.col(value)).alias("squares")
@@ -144,7 +194,7 @@ def judge_documents(
     known = paths_in.select(F.col("site").alias(site_key), F.struct("host_prior", prior.alias("path_prior")).alias(priors))
 
     odds = lambda x: F.log(F.greatest(x, F.lit(1e-9)) / F.greatest(1 - x, F.lit(1e-9)))
-    logit = odds(F.col(p)) - math.log(base / (1 - base)) + odds(F.col(priors)["path_prior"])
+    logit = odds(F.col(p)) - math.log(model.base / (1 - model.base)) + odds(F.col(priors)["path_prior"])
     judged = docs.withColumn(p, evidence("text")).withColumn(site_key, site).join(known, site_key)
     return judged.select(
         *(F.col(f"`{c}`") for c in docs.columns),

@@ -151,25 +151,48 @@ def test_bins_hold_no_conflicts_and_all_tokens(docs, rows, empty):
 
 
 def test_quality_on_held_out_documents(spark, empty):
-    """Made-up good and bad texts of many sites; half of the labels are used."""
+    """Made-up good, shouting and rude texts of many sites; half of the labels are used."""
     rng = np.random.default_rng(2)
     data, labels = [], []
     for i in range(400):
-        good = i % 3 > 0
+        good, rude = i % 3 > 0, i % 5 == 0
         text = " ".join(w if good else w.upper() + "!!" for w in rng.choice(WORDS, 40))
+        text = f"{text[:80]} Nincompoop, {text[80:]}" if rude else text
         data.append((i, text, "en", f"site{i % 30}", 0, "x", "y"))
-        labels.append((i, int(good), 0))
+        labels.append((i, int(good), int(rude)))
     data += [(900, None, None, None, 0, None, None), (None, "", None, None, 0, None, None)]
     docs = spark.createDataFrame(data, SCHEMA).withColumn("quality", F.lit("taken"))
     labels = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
     found = quality_classifier.judge_documents(docs, labels.filter("doc_id < 200"))
     assert found.columns == [*docs.columns, "quality_"] and found.count() == len(data)
     rest = found.filter("doc_id >= 200 AND doc_id < 400").collect()
-    assert np.mean([(r["quality_"]["score"] >= 0.5) == (r["doc_id"] % 3 > 0) for r in rest]) > 0.97
+    assert np.mean([(r["quality_"]["score"] >= 0.5) == (r["doc_id"] % 3 > 0 and r["doc_id"] % 5 > 0) for r in rest]) > 0.97
     assert quality_classifier.keep_good_documents(docs, labels.limit(0)).count() == len(data)
     assert quality_classifier.judge_documents(empty, labels).count() == 0
 
 
+def test_telling_words_are_those_used_unequally(spark):
+    texts = [(f"Common words, {'BAD-word' if i % 4 == 0 else 'fine'} rare{i}", int(i % 4 > 0)) for i in range(80)]
+    examples = spark.createDataFrame([*texts, (None, 1), ("", 0)], "text string, good int")
+    assert set(quality_classifier.telling_words(examples)) == {b"bad", b"word", b"fine"}
+    assert quality_classifier.telling_words(examples.filter("good = 1")) == []
+
+
+def test_columns_with_the_names_of_results_stay(docs):
+    taken = ["lines", "copy", "fingerprint", "fingerprint_kept", "hashes_terms", "secrets", "mixed_id", "quality"]
+    crowded = docs.select("doc_id", "text", "source", "lang", *(F.lit(c).alias(c) for c in taken if c != "secrets"), "secrets")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"), F.lit(0).alias("toxic"))
+    for result in (
+        line_dedup.drop_repeated_lines(crowded, filter_bits=1 << 12),
+        imatch.fingerprint_documents(crowded),
+        source_mix.repeat_documents(crowded, source_mix.mix_sources(crowded)),
+        quality_classifier.judge_documents(crowded, labels),
+        simhash_dedup.keep_one_of_each(crowded),
+    ):
+        assert result.columns[: len(crowded.columns)] == crowded.columns
+        assert {r[0] for r in result.select("copy").distinct().collect()} == {"copy"}
+
+
 def test_token_files_give_back_what_the_tokenizer_gives(spark, docs, rows, empty, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     encode = lambda text: [*Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids, token_index.END]
