@@ -24,7 +24,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut lines that three or more documents share out of all but one of them."""
-    text = drop_repeated_lines(docs).drop("lines")
+    text = drop_repeated_lines(docs).select(*(F.col(f"`{c}`") for c in docs.columns))
     return text.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else text
 
 

@@ -147,10 +147,15 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with a last column ``fingerprint``; null and empty texts share one."""
-    name = free_name(docs, "fingerprint")
-    text = F.coalesce("text", F.lit(""))
-    return with_hashes(docs, medium_terms(docs.select("text")), **{name: text}).withColumn(name, printed(F.col(name)))
+    """``docs`` with a last column ``fingerprint``; null and empty texts share one.
+
+    If the input has a column ``fingerprint``, the new one is ``fingerprint_``.
+    """
+    name, hashes = free_name(docs, "fingerprint"), "hashes"
+    while any(c.lower().startswith(hashes) for c in docs.columns):
+        hashes = f"_{hashes}"
+    hashed = with_hashes(docs, medium_terms(docs.select("text")), **{hashes: F.coalesce("text", F.lit(""))})
+    return hashed.withColumn(name, printed(F.col(hashes))).drop(hashes)
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

@@ -125,7 +125,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
 
     ``lines`` is a struct (total, dropped) of line counts. Null texts come back empty, as a text
     without lines to drop. Rows without doc_id are neither counted nor changed; rows that repeat a
-    doc_id count as one document. Shorter keys and lines in fewer documents always stay.
+    doc_id count as one document. Shorter keys and lines in fewer documents always stay. If the
+    input has a column ``lines``, the new one is ``lines_``.
     """
 
     @F.pandas_udf("text string, total long, dropped long")
@@ -145,7 +146,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
     lines = repeated_lines(docs, min_chars, min_docs, filter_bits).toDF(key, lost)
     joined = docs.join(lines, docs["doc_id"] == lines[key], "left").withColumn(done, cut("text", lost))
     kept = [F.col(done)["text"].alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns]
-    return joined.select(*kept, F.struct(F.col(done)["total"].alias("total"), F.col(done)["dropped"].alias("dropped")).alias("lines"))
+    return joined.select(*kept, F.struct(F.col(done)["total"].alias("total"), F.col(done)["dropped"].alias("dropped")).alias(free_name(docs, "lines")))
 
 
 def document_lines_deduplicated(spark: SparkSession, folder: str) -> DataFrame:

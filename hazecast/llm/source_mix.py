@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hazecast.llm.common import WORD, documents, settled
+from hazecast.llm.common import WORD, documents, free_name, settled
 
 WEIGHTS = (1.0, 2.0, 3.0)
 MAX_REPEATS = 3
@@ -95,10 +95,10 @@ def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     whole = F.round(F.col("taken") / F.col("size")).cast("int")
     copies = mix.filter("size > 0").groupBy("doc_id").agg(F.max(whole).alias("copies")).filter("copies > 0")
     copies = copies.select(F.col("doc_id").alias("mixed_id"), "copies")
-    columns = [docs[f"`{c}`"] for c in docs.columns]
+    columns, copy = [docs[f"`{c}`"] for c in docs.columns], free_name(docs, "copy")
     return docs.join(copies, docs["doc_id"].eqNullSafe(copies["mixed_id"])).select(
-        *columns, F.explode(F.sequence(F.lit(1), copies["copies"])).alias("copy_")
-    ).drop("copy_")
+        *columns, F.explode(F.sequence(F.lit(1), copies["copies"])).alias(copy)
+    ).drop(copy)
 
 
 def documents_mixed(spark: SparkSession, folder: str) -> DataFrame:
