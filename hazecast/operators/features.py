@@ -19,7 +19,7 @@ from hazecast.functions.interactions import (
 )
 from hazecast.functions.time import day_of_week, hour_of_day, parse_instant
 from hazecast.operators.fill import ffill_limited, fill_by_time, fill_limited_both, fill_unlimited, series_window
-from hazecast.operators.weather import join_weather
+from hazecast.operators.weather import WEATHER_LIST, with_weather_lists
 from hazecast.operators.windows import add_pm25_windows
 from hazecast.schemas import FEATURE_COLUMNS, LABEL, MODEL_FEATURES
 
@@ -95,25 +95,26 @@ def station_features(
     keys: Sequence[str] = ("station_id",),
     require_label: bool = False,
 ) -> DataFrame:
-    """The full feature rows: windows over all rows of each series, weather, interactions, filter.
+    """The full feature rows: weather, windows over all rows of each series, interactions, filter.
 
-    Windows run before the weather join, because a repeated weather hour repeats the
-    row and would otherwise shift every row count. Without weather the three weather
-    columns and both interactions are absent.
+    Weather rides along as a list per row until the windows are done, because a repeated
+    weather hour repeats the row and would otherwise shift every row count. Without weather
+    the three weather columns and both interactions are absent.
     """
-    feats = pm25_features(wide, keys)
     if weather_hours is None:
+        feats = pm25_features(wide, keys)
         cols = [c for c in FEATURE_COLUMNS if c not in ("surface_pressure", "wind_speed", "wind_direction",
                                                         "pm25_wind_interaction", "temp_humidity_interaction")]
         return usable(feats, require_label).select(*[k for k in keys if k not in cols], *cols)
-    joined = join_weather(feats, weather_hours, keys)
+    feats = usable(pm25_features(with_weather_lists(wide, weather_hours), keys), require_label)
+    joined = feats.select(*(c for c in feats.columns if c != WEATHER_LIST), F.inline_outer(WEATHER_LIST))
     out = joined.withColumns(
         {
             "pm25_wind_interaction": wind_interaction("pm25_lag_1h", "wind_speed"),
             "temp_humidity_interaction": temp_humidity_interaction("temperature", "relativehumidity"),
         }
     )
-    return usable(out, require_label).select(*[k for k in keys if k not in FEATURE_COLUMNS], *FEATURE_COLUMNS)
+    return out.select(*[k for k in keys if k not in FEATURE_COLUMNS], *FEATURE_COLUMNS)
 
 
 def repair_history(features: DataFrame) -> DataFrame:

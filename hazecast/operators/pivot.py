@@ -7,14 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazecast.functions.time import floor_hour
 from hazecast.schemas import CORE_PARAMETERS
 
+HOUR_KEY = "__hour"
+
 
 def hourly_wide(
     readings: DataFrame,
     keys: Sequence[str] = ("station_id",),
     parameters: Sequence[str] = tuple(CORE_PARAMETERS),
     dedup_by: str | None = "reading_id",
+    by_hour: bool = False,
 ) -> DataFrame:
     """Mean value per parameter for each ``(keys, ts)``; instants without any value have no row.
 
@@ -26,12 +30,18 @@ def hourly_wide(
     clustered on ``(keys, ts)`` (which spreads a busy station over its hours), repeated
     readings collapse inside that partitioning and the pivot runs there too, so the
     only exchange is this one.
+
+    With ``by_hour`` rows are clustered on station and hour instead and keep the hour as column
+    ``__hour``, so that hourly data can be joined without moving them again.
     """
     keys = list(keys)
+    cluster = ["station_id", HOUR_KEY] if by_hour else [*keys, "ts"]
+    if by_hour:
+        readings, keys = readings.withColumn(HOUR_KEY, floor_hour("ts")), [*keys, HOUR_KEY]
     r = readings.filter(F.col("parameter").isin(list(parameters)) & F.col("value").isNotNull())
     if dedup_by is not None:
         r = (
-            r.repartition(*keys, "ts")
+            r.repartition(*cluster)
             .groupBy(*keys, "ts", "parameter", dedup_by)
             .agg(F.max("value").alias("value"))
         )

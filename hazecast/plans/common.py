@@ -28,6 +28,6 @@ def readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return normalize_readings(table(spark, base_dir, "measurements"))
 
 
-def wide(spark: SparkSession, base_dir: str) -> DataFrame:
+def wide(spark: SparkSession, base_dir: str, by_hour: bool = False) -> DataFrame:
     """Hourly wide rows of every station, from typed rows (repeats collapse inside the pivot)."""
-    return hourly_wide(typed_readings(table(spark, base_dir, "measurements")))
+    return hourly_wide(typed_readings(table(spark, base_dir, "measurements")), by_hour=by_hour)

@@ -85,7 +85,7 @@ def wide_with_weather(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def station_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 17 feature columns per station over all readings, usable rows only."""
-    return station_features(wide(spark, base_dir), table(spark, base_dir, "weather_hours"))
+    return station_features(wide(spark, base_dir, by_hour=True), table(spark, base_dir, "weather_hours"))
 
 
 def unfillable_pm25_gaps(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 import re
 
-from hazecast.plans import history_jobs, readings_jobs
+from hazecast.plans import feature_jobs, history_jobs, readings_jobs
+from hazecast.plans.common import REFERENCE_INSTANT, table
 from tests.oracle import data_dir
 
 
@@ -34,17 +35,21 @@ def _without_broadcast_or_adaptive(spark):
 
 
 def test_feature_chain_shuffles(spark):
-    """Raw readings once on (station, instant), pivoted rows once on station, then one shuffle per join side."""
+    """Readings and weather once each on (station, hour), then wide rows once on station."""
+    base = data_dir("sf0.001")
+    readings, weather = (table(spark, base, name) for name in ("measurements", "weather_hours"))
     saved = _without_broadcast_or_adaptive(spark)
     try:
-        text = plan_text(readings_jobs.station_features_job(spark, data_dir("sf0.001")))
+        chains = [readings_jobs.station_features_job(spark, base)]
+        chains += [feature_jobs.backfill_features(readings, weather, REFERENCE_INSTANT, per_slice=x) for x in (True, False)]
+        texts = [plan_text(chain) for chain in chains]
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
-    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", text)
-    assert len(exchanges) == 4, exchanges
-    assert sum(1 for e in exchanges if e.startswith("station_id") and "ts" in e and "__hour" not in e) == 1
-    assert text.count("Sort [station_id") >= 1
+    for text in texts:
+        exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", text)
+        assert len(exchanges) == 3, exchanges
+        assert sum("__hour" in e for e in exchanges) == 2
 
 
 def test_latest_row_is_limited_before_the_shuffle(spark):
