@@ -167,7 +167,7 @@ def refresh_batch(
     tail_input = state.join(starts.select("station_id", "need_from"), "station_id").filter(
         F.col("need_from").isNull() | (F.col("ts") >= F.col("need_from"))
     ).drop("need_from", DAY)
-    feats = station_features(hourly_wide(tail_input), weather_hours).select(*FEATURE_COLUMNS)
+    feats = station_features(hourly_wide(tail_input, by_hour=True), weather_hours).select(*FEATURE_COLUMNS)
     keep = feats.join(starts.select("station_id", "keep_from"), "station_id").filter(
         F.col("keep_from").isNull() | (F.col("timestamp") >= F.col("keep_from"))
     ).drop("keep_from").checkpoint(eager=True)
