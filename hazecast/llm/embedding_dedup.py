@@ -1,8 +1,9 @@
 """Near-duplicate embeddings by cosine, compared within cells of a spherical k-means.
 
-Cells are fitted on a bounded sample, and then every vector goes to its nearest few. Within a cell vectors are
-compared as products of blocks, so a crowded cell is spread over many tasks. A comparison returns
-how many links each vector has and a star for each connected set, never the pairs themselves.
+Cells are fitted on a bounded sample, and then every vector goes to its nearest few. Centres so near each other
+that they split one crowd of near vectors form a single cell. Within a cell vectors are compared as products
+of blocks, so a crowded cell is spread over many tasks. A comparison returns how many links each vector has
+and a star for each connected set, never the pairs themselves.
 """
 
 from __future__ import annotations
@@ -46,20 +47,34 @@ def spherical_kmeans(vectors: np.ndarray, k: int, rounds: int = ROUNDS) -> np.nd
     return centres
 
 
+def joined_cells(centres: np.ndarray, least_cosine: float) -> np.ndarray:
+    """A cell number for each centre. Centres linked by steps of at least ``least_cosine`` share one."""
+    near, cell = centres @ centres.T >= least_cosine, np.arange(len(centres))
+    near |= np.eye(len(centres), dtype=bool)
+    while True:
+        lowest = np.where(near, cell, len(centres)).min(axis=1)
+        if (lowest == cell).all():
+            return np.unique(cell, return_inverse=True)[1]
+        cell = lowest
+
+
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _in_cells(vectors: DataFrame, cells: int) -> DataFrame:
+def _in_cells(vectors: DataFrame, cells: int, least_cosine: float) -> DataFrame:
     """(node, copies, embedding, cells) with the numbers of each vector's nearest cells."""
     sample = vectors.orderBy("node").limit(SAMPLE).select("embedding").toArrow().column(0)
     centres = spherical_kmeans(unit_rows(_matrix(sample)), min(cells, len(sample)))
-    near = min(NEAREST, len(centres))
+    cell = joined_cells(centres, least_cosine)
+    centres, first = centres[np.argsort(cell)], np.searchsorted(np.sort(cell), np.unique(cell))
+    near = min(NEAREST, len(first))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             likeness = unit_rows(_matrix(batch.column("embedding"))) @ centres.T
+            likeness = np.maximum.reduceat(likeness, first, axis=1)  # to the nearest centre of each cell
             nearest = np.argpartition(-likeness, near - 1, axis=1)[:, :near]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(nearest.tolist(), pa.list_(pa.int32()))], [*batch.schema.names, "cells"])
 
@@ -145,7 +160,7 @@ def near_vectors(embeddings: DataFrame, least_cosine: float = LEAST_COSINE) -> D
 
 
 def _links(vectors: DataFrame, n: int, least_cosine: float) -> DataFrame:
-    placed = settled(_in_cells(vectors, min(MAX_CELLS, max(1, math.isqrt(n)))).withColumn("cell", F.explode("cells")))
+    placed = settled(_in_cells(vectors, min(MAX_CELLS, max(1, math.isqrt(n))), least_cosine).withColumn("cell", F.explode("cells")))
     blocks = placed.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     spread = placed.join(F.broadcast(blocks), "cell").withColumn("block", F.pmod("node", "blocks").cast("int"))
     spread = spread.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -257,6 +258,19 @@ def test_linked_vectors_match_all_pairs(spark):
     assert embedding_dedup.near_vectors(df.limit(0)).count() == 0
 
 
+def test_links_inside_a_crowded_group_are_found(spark):
+    """A third of 20,000 made-up vectors are near copies of each other."""
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(20_000, 64))
+    vectors[::3] = rng.normal(size=64) + 0.3 * vectors[::3]
+    df = spark.createDataFrame(pa.table({"vec_id": np.arange(20_000), "embedding": vectors.tolist()}))
+    units = embedding_dedup.unit_rows(vectors)
+    links = np.concatenate([(some @ units.T >= 0.9).sum(axis=1) - 1 for some in np.array_split(units, 20)])
+    found = np.array([r["n_links"] for r in embedding_dedup.near_vectors(df).orderBy("vec_id").collect()])
+    assert links.sum() > 10_000_000 and (found <= links).all()
+    assert found.sum() >= 0.99 * links.sum()
+
+
 def test_secrets_match_patterns(docs, rows, empty):
     """All credentials here are made up."""
     assign = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
