@@ -4,6 +4,10 @@ A document is reduced to its distinct terms of medium rarity: those that between
 of all documents use. Random subsets of this lexicon then each give one hash, over the document's terms
 in the subset in sorted order. An edit changes only the hashes whose subset holds a changed term.
 Subsets come in four densities, so that short and long documents both meet some of the right grain.
+
+A text may have hardly any term of medium rarity: one of a large group of copies, or one in a language
+that few documents use. So the same subsets also give hashes over all distinct terms, and these decide where the lexicon
+says too little.
 """
 
 from __future__ import annotations
@@ -20,6 +24,11 @@ MOST_SHARE = 0.1
 DENSITIES = (32, 128, 512, 2048)
 """One term in so many is in a subset of each density."""
 SUBSETS = 16
+HASHES = len(DENSITIES) * SUBSETS + 1
+"""Hashes over the lexicon's terms, the one of all of them included. As many over all terms follow."""
+LEAST_USED = 4
+"""Subsets of the first density in which a text must have lexicon terms to be compared by them. About twice as many
+terms fill them."""
 SMALL_HEADS = 1_000_000
 NO_TERM = 42
 """The hash of an empty list."""
@@ -58,40 +67,43 @@ def _bit(term: Column) -> Column:
 def with_hashes(docs: DataFrame, lexicon: Column, **texts: Column) -> DataFrame:
     """``docs`` with a column of hashes for each named text.
 
-    There is one hash per lexicon subset, ``NO_TERM`` where the text has no term in it, and last the
-    hash of all its terms in the lexicon, or of all its terms if none is.
+    There is one hash per subset of the lexicon, ``NO_TERM`` where the text has no term in it, and then the
+    hash of all its terms in the lexicon. The same hashes over all its terms follow.
     """
     bits = free_name(docs, "lexicon_bits")
     known = lambda term: F.call_function("getbit", F.get(F.col(bits), _word(term).cast("int")), _bit(term)) == 1
     draw = lambda term, i: F.pmod(F.shiftrightunsigned(term, 12 * i), F.lit(DENSITIES[i]))
     levels = range(len(DENSITIES))
 
-    df = docs.withColumns({f"{x}_terms": distinct_terms(text) for x, text in texts.items()}).withColumn(bits, lexicon)
-    df = df.withColumns({f"{x}_kept": F.sort_array(F.filter(f"{x}_terms", known)) for x in texts}).drop(bits)
-    df = df.withColumns({f"{x}_{i}": F.filter(f"{x}_kept", lambda t: draw(t, i) < SUBSETS) for x in texts for i in levels})
+    df = docs.withColumns({f"{x}_terms": F.array_sort(distinct_terms(text)) for x, text in texts.items()}).withColumn(bits, lexicon)
+    df = df.withColumns({f"{x}_kept": F.filter(f"{x}_terms", known) for x in texts}).drop(bits)
+    lists = [f"{x}_{part}" for x in texts for part in ("kept", "terms")]
+    df = df.withColumns({f"{terms}_{i}": F.filter(terms, lambda t: draw(t, i) < SUBSETS) for terms in lists for i in levels})
     for x in texts:
         # One expression per subset, so that a density's terms are picked out once and not for every subset.
-        subsets = [F.xxhash64(F.filter(f"{x}_{i}", lambda t: draw(t, i) == s)) for i in levels for s in range(SUBSETS)]
-        whole = F.when(F.size(f"{x}_kept") > 0, F.col(f"{x}_kept")).otherwise(F.sort_array(f"{x}_terms"))
-        df = df.withColumn(x, F.array(*subsets, F.xxhash64(whole)))
-    return df.drop(*(f"{x}_{part}" for x in texts for part in ("terms", "kept", *levels)))
+        subsets = lambda terms: [F.xxhash64(F.filter(f"{terms}_{i}", lambda t: draw(t, i) == s)) for i in levels for s in range(SUBSETS)]
+        df = df.withColumn(x, F.array(*(h for part in ("kept", "terms") for h in (*subsets(f"{x}_{part}"), F.xxhash64(f"{x}_{part}")))))
+    return df.drop(*lists, *(f"{terms}_{i}" for terms in lists for i in levels))
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Share of equal hashes, 0 to 1, among subsets in which either text has a term.
 
     Densities at which nearly every subset holds terms are left out, as there one changed term in
-    many is enough to change a hash. Texts without terms in any subset are alike only if equal.
+    many is enough to change a hash. Subsets are those of the lexicon, or of all terms if either text has
+    too few terms in the lexicon. Texts without terms in any subset are alike only if equal.
     """
+    few = lambda side: F.size(F.filter(F.slice(side, 1, SUBSETS), lambda h: h != NO_TERM)) < LEAST_USED
+    first = F.when(few(a) | few(b), HASHES + 1).otherwise(1)
     all_equal = all_used = F.lit(0)
     for i in range(len(DENSITIES)):
-        x, y = (F.slice(side, i * SUBSETS + 1, SUBSETS) for side in (a, b))
+        x, y = (F.slice(side, first + i * SUBSETS, F.lit(SUBSETS)) for side in (a, b))
         used = F.size(F.filter(F.zip_with(x, y, lambda p, q: (p != NO_TERM) | (q != NO_TERM)), lambda z: z))
         equal = F.size(F.filter(F.zip_with(x, y, lambda p, q: (p != NO_TERM) & (p == q)), lambda z: z))
         fits = (used <= SUBSETS * 3 // 4) | F.lit(i == len(DENSITIES) - 1)
         all_equal += F.when(fits, equal).otherwise(0)
         all_used += F.when(fits, used).otherwise(0)
-    same = F.element_at(a, -1) == F.element_at(b, -1)
+    same = F.element_at(a, first + HASHES - 1) == F.element_at(b, first + HASHES - 1)
     return F.when(same, 1.0).when(all_used == 0, 0.0).otherwise(all_equal / all_used)
 
 

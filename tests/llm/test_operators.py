@@ -300,3 +300,18 @@ def test_fingerprints_of_edited_texts(docs, rows, empty):
     by_id = {r["doc_id"]: r["fingerprint"] for r in found}
     assert by_id[3] == by_id[60] == by_id[61] or by_id[3] == by_id[60]
     assert imatch.compare_with_edits(empty).count() == 0
+
+
+def test_near_copies_of_frequent_or_rare_words_are_alike(spark):
+    """Made-up texts: a fifth are near copies of one, two share words that no other has, the rest are unlike."""
+    rng = np.random.default_rng(6)
+    common = [f"common{i}" for i in range(100)]
+    near = lambda words, i: " ".join([*words[: i % 90], f"changed{i}", *words[i % 90 + 1 :]])
+    texts = [near(common, i) for i in range(200)] + [near([f"rare{i}" for i in range(100)], i) for i in range(2)]
+    texts += [" ".join(f"word{w}" for w in rng.integers(0, 2000, 100)) for _ in range(798)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = imatch.compare_with_edits(docs).orderBy("doc_id").collect()
+    copies = [*found[:199], found[200]]
+    assert np.mean([r["near_next"] for r in copies]) > 0.8 and min(r["near_next"] for r in copies) > 0.3
+    assert np.mean([r["near_edited"] for r in found[201:]]) > 0.2
+    assert np.mean([r["near_next"] for r in found[201:]]) < 0.1 and found[199]["near_next"] < 0.1
