@@ -17,14 +17,22 @@ ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 ASSIGNED_CHARS = 6
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-CANDIDATE = r"[A-Za-z0-9+/_-]{24,}"
+CANDIDATE = r"[A-Za-z0-9+/_-]{16,}"
 KINDS = ("assign", "access", "hex", "random_hex", "random_text")
 
+SHORTEST = 16
+"""Characters of the shortest candidate: 80 random bits in base 32, a usual one-time-password seed."""
 WINDOW = 24
-HEX_ENTROPY = 3.0
+CLASSES = {
+    r"^[0-9A-Fa-f]+$": (2.65, 2.72, 2.79, 2.85, 2.90, 2.92, 2.97, 3.00, 3.00),  # hexadecimal
+    r"^([A-Z2-7]+|[a-z2-7]+)$": (3.07, 3.14, 3.23, 3.28, 3.34, 3.40, 3.44, 3.50, 3.53),  # base 32
+    r"^([A-Z0-9]+|[a-z0-9]+)$": (3.15, 3.22, 3.26, 3.36, 3.40, 3.46, 3.51, 3.55, 3.60),  # one letter case and digits
+    r"[a-z].*[A-Z]|[A-Z].*[a-z]": (3.37, 3.45, 3.50, 3.57, 3.64, 3.69, 3.78, 3.82, 3.85),  # both cases, base 64
+}
+"""Bits per character that 99 in 100 random strings of a class reach, for windows of 16 to 24 characters."""
 TEXT_ENTROPY = 4.0
-"""Bits per character over 24 characters. Random characters reach about 3.3 (hexadecimal) and 4.3
-(base 64); words run together stay under 3.8."""
+"""Needed by all other strings, and where no letter follows a digit, as in ``Chapter-12-Notes``. Words run together stay
+under 3.8."""
 ALLOWED = (
     r"[A-Za-z_/+-]+",  # words, paths
     r"[0-9_/+-]+",  # numbers, dates, phone numbers
@@ -88,12 +96,25 @@ def window_entropy(value: Column, window: int = WINDOW) -> Column:
 
 
 def _looks_random(value: Column, allowed: tuple[str, ...]) -> Column:
-    hexadecimal = value.rlike("^[0-9A-Fa-f]+$")
-    known = F.lit(False)
-    for pattern in allowed:
-        known |= value.rlike(f"^(?:{pattern})$")
-    enough = F.when(hexadecimal, HEX_ENTROPY).otherwise(TEXT_ENTROPY)
-    return F.when(known, False).otherwise(window_entropy(value) >= enough)
+    """Whether a candidate, or a long enough piece of it between marks, is as varied as random characters."""
+
+    def known(part: Column) -> Column:
+        found = F.lit(False)
+        for pattern in allowed:
+            found |= part.rlike(f"^(?:{pattern})$")
+        return found
+
+    def varied(part: Column) -> Column:
+        (hexadecimal, least), *others = CLASSES.items()
+        at = F.least(F.char_length(part), F.lit(WINDOW)) - SHORTEST
+        needed = lambda bits: F.get(F.array(*map(F.lit, bits)), at)
+        enough = F.when(part.rlike(hexadecimal), needed(least)).when(~part.rlike("[0-9][A-Za-z]"), TEXT_ENTROPY)
+        for pattern, bits in others:
+            enough = enough.when(part.rlike(pattern), needed(bits))
+        return F.when(known(part), False).otherwise(window_entropy(part) >= enough.otherwise(TEXT_ENTROPY))
+
+    pieces = F.filter(F.split(value, "[+/_-]"), lambda x: (F.char_length(x) >= SHORTEST) & (x != value))
+    return F.when(known(value), False).otherwise(varied(value) | F.exists(pieces, varied))
 
 
 def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFrame:

@@ -288,6 +288,19 @@ def test_secrets_match_patterns(docs, rows, empty):
     assert secret_scan.find_secrets(empty).count() == 0
 
 
+def test_random_strings_of_each_class_are_found(spark):
+    """All strings here are drawn at random for the test; none is a real credential."""
+    rng = np.random.default_rng(7)
+    upper, digits = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    classes = {"base 32": upper + "234567", "lower": upper.lower() + digits, "both": upper + upper.lower() + digits}
+    made = [(f"{c} {n}", f"see {''.join(rng.choice(list(x), n))} now") for c, x in classes.items() for n in (16, 24, 32) for _ in range(200)]
+    found = secret_scan.find_secrets(spark.createDataFrame(made, "kind string, text string"))
+    shares = {r["kind"]: r["share"] for r in found.groupBy("kind").agg(F.avg((F.size("secrets") > 0).cast("int")).alias("share")).collect()}
+    assert min(shares.values()) > 0.9 and min(s for k, s in shares.items() if "16" not in k) > 0.95, shares
+    plain = "Chapter-12-Notes-and-Answers internationalisation18 2nd-edition-release-notes 3d-printing-guide-for-beginners 2021-03-04T10-20-30Z"
+    assert secret_scan.find_secrets(spark.createDataFrame([(plain,)], "text string")).first()["secrets"] == []
+
+
 def test_fingerprints_of_edited_texts(docs, rows, empty):
     known = sorted((r for r in rows if r[0] is not None), key=lambda r: r[0])
     edits = collections.defaultdict(set)
