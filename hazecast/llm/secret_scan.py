@@ -65,6 +65,18 @@ def _spans(text: Column, pattern: str, kind: str, group: int = 0) -> Column:
     return F.when(text.rlike(pattern), spans).otherwise(none)
 
 
+def _blanked(text: Column, spans: Column) -> Column:
+    """The text with blanks in place of the spans, so that all positions stay."""
+
+    def add(state: Column, x: Column) -> Column:
+        start, end = F.greatest(x["start"], state["at"]), F.greatest(x["end"], state["at"])
+        kept = F.substr(text, state["at"] + 1, start - state["at"])
+        return F.struct(end.alias("at"), F.concat(state["text"], kept, F.repeat(F.lit(" "), end - start)).alias("text"))
+
+    done = F.aggregate(F.array_sort(spans), F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), add, lambda s: F.concat(s["text"], F.substr(text, s["at"] + 1)))
+    return F.when(F.size(spans) > 0, done).otherwise(text)
+
+
 def window_entropy(value: Column, window: int = WINDOW) -> Column:
     """The highest Shannon entropy, in bits per character, of any window of an ASCII string.
 
@@ -121,18 +133,19 @@ def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFra
     """``docs`` with a last column ``secrets``: spans (start, kind, end, value), in order of start.
 
     Positions count code points and ``end`` is exclusive; ``kind`` is an index into ``KINDS``. Spans of the
-    patterns always stay; a random-looking string that overlaps none of them is added. Null and
+    patterns always stay; random-looking strings in the rest of the text are added. Null and
     empty texts have no spans. If the input has a column ``secrets``, the new one is ``secrets_``.
     """
     text = F.coalesce("text", F.lit(""))
     assigned = F.filter(_spans(text, ASSIGN, "assign", 2), lambda x: F.char_length(x["value"]) >= ASSIGNED_CHARS)
     base, name = free_name(docs, "pattern_spans"), free_name(docs, "secrets")
     found = docs.withColumn(base, F.concat(assigned, _spans(text, ACCESS, "access"), _spans(text, HEX, "hex")))
-    covered = lambda x: F.exists(base, lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"]))
-    others = F.filter(_spans(text, CANDIDATE, "random_text"), lambda x: ~covered(x) & _looks_random(x["value"], allowed))
+    rest = free_name(docs, "text_between")
+    found = found.withColumn(rest, _blanked(text, F.col(base)))
+    others = F.filter(_spans(F.col(rest), CANDIDATE, "random_text"), lambda x: _looks_random(x["value"], allowed))
     kind = lambda x: F.when(x["value"].rlike("^[0-9A-Fa-f]+$"), KINDS.index("random_hex")).otherwise(x["kind"])
     others = F.transform(others, lambda x: x.withField("kind", kind(x)))
-    return found.withColumn(name, F.array_sort(F.concat(base, others))).drop(base)
+    return found.withColumn(name, F.array_sort(F.concat(base, others))).drop(base, rest)
 
 
 def listed(spans: Column) -> Column:

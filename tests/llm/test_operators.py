@@ -301,6 +301,14 @@ def test_random_strings_of_each_class_are_found(spark):
     assert secret_scan.find_secrets(spark.createDataFrame([(plain,)], "text string")).first()["secrets"] == []
 
 
+def test_secrets_joined_to_a_pattern_are_found(spark):
+    """Both keys are made up for the test."""
+    key, secret = "AKIA" + "Q7Z2" * 4, "q9XbZt7cLk3Vw8Rj2Mn5PcYd4Fg6Hs1Ae0UiToKm"
+    texts = [(f"é {key}/{secret} é",), (f"{secret}/{key} token=abcdef12 {secret}",)]
+    found = [[(s["kind"], s["start"], s["end"]) for s in r["secrets"]] for r in secret_scan.find_secrets(spark.createDataFrame(texts, "text string")).collect()]
+    assert found == [[(1, 2, 22), (4, 22, 63)], [(4, 0, 41), (1, 41, 61), (0, 62, 76), (4, 77, 117)]]
+
+
 def test_fingerprints_of_edited_texts(docs, rows, empty):
     known = sorted((r for r in rows if r[0] is not None), key=lambda r: r[0])
     edits = collections.defaultdict(set)
