@@ -39,7 +39,8 @@ class WordEncoder:
     """Encodes texts by their distinct words.
 
     It gives what the tokenizer gives for the whole text if that drops white space, lower-cases, and never
-    joins letters with other characters, as ``word_bpe_49k.json`` does.
+    joins letters with other characters, as ``word_bpe_49k.json`` does. Special tokens are found before it lower-cases,
+    so a word keeps its case if lower-casing would make one of it.
     """
 
     def __init__(self, path: str) -> None:
@@ -47,8 +48,18 @@ class WordEncoder:
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         latin = filter(str.isalpha, map(chr, range(0x80, 0x250)))
         self.letters = {ord(c): as_bytes.pre_tokenize_str(c)[0][0] for c in latin if c == c.lower()}
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.marks = {m: self.tokenizer.encode(m, add_special_tokens=False).ids for m in (".", ",", "")}
 
+    def words(self, text: str | None) -> list[str]:
+        """The text's words in lower case, as far as that leaves their ids the same."""
+        plain = (text or "").encode().translate(ONE_BLANK)
+        lower = plain.lower().decode()
+        words, special = lower.split(" "), [s for s in self.special if s in lower]
+        if special:
+            words = [own if any(s in w for s in special) else w for w, own in zip(words, plain.decode().split(" "), strict=True)]
+        return words
+
     def word_ids(self, words: list[str]) -> Iterator[list[int]]:
         """Ids of each word. Latin letters with at most one mark after them go straight to the model."""
         merge = self.tokenizer.model.tokenize
@@ -65,7 +76,7 @@ class WordEncoder:
         known: dict[str, int] = {}
         ids, sizes, out, lengths = np.zeros(0, np.uint16), np.zeros(0, np.int64), [], []
         for start in range(0, len(texts), TEXTS):
-            split = [(t or "").encode().lower().translate(ONE_BLANK).decode().split(" ") for t in texts[start : start + TEXTS]]
+            split = list(map(self.words, texts[start : start + TEXTS]))
             new = list({w for words in split for w in words}.difference(known))
             known |= {w: len(known) + i for i, w in enumerate(new)}
             found = list(self.word_ids(new))

@@ -209,6 +209,14 @@ def test_token_files_give_back_what_the_tokenizer_gives(spark, docs, rows, empty
     assert token_index.read_documents(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_special_tokens_in_capitals_are_plain_text():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["River <|EndOfText|> Stone", "a<|ENDOFTEXT|>B <|endoftext|> C<|endoftext|>D", "Plain"]
+    ids, lengths = token_index.WordEncoder(path).encode(texts)
+    want = [[*Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids, token_index.END] for t in texts]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == want
+
+
 def test_wavelet_matrix_queries():
     ids = np.random.default_rng(0).integers(0, 60_000, 3000).astype(np.uint16)
     ids[::7] = 5
