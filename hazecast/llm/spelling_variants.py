@@ -7,7 +7,8 @@ have near or equal reduced words. Neighbourhoods are joined with the reduced voc
 what meets is verified on the original strings.
 
 Reduced words are never built as text. Their polynomial hashes follow from those of a word's
-beginnings and ends, so a neighbourhood costs time in proportion to the word's length.
+beginnings and ends, so a neighbourhood costs time in proportion to the word's length. Of two near words only
+the one with the smaller hash is sent to look for the other, which halves what is shuffled.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ TIMES_AS_OFTEN = 10
 """How many times as often as a word its form has to occur."""
 MISSPELT = 31
 """One run of letters in so many, by checksum, loses a letter."""
-SYMBOLS = 8
+SYMBOLS = 6
 """What letters are hashed to. More symbols give longer neighbourhoods, and fewer words that meet in vain."""
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
@@ -81,15 +82,20 @@ def _reduced(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return symbols.astype(np.uint64), symbols * powers[:-1], powers
 
 
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """The upper half of each hash, where all symbols count. Words that meet by chance are told apart later."""
+    return (hashes >> np.uint64(32)).astype(np.uint32)
+
+
 def reduced_hashes(words: list[str]) -> np.ndarray:
     """The hash of each reduced word, for words of one length."""
-    return _reduced(words)[1].sum(axis=1, dtype=np.uint64)
+    return _short(_reduced(words)[1].sum(axis=1, dtype=np.uint64))
 
 
 def neighbour_hashes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """(positions of words, hashes): each reduced word and all that differ from it by one edit, each once.
+    """(positions of words, hashes): each reduced word and all that differ from it by one edit, each hash once.
 
-    The words have one length.
+    The words have one length. Hashes below the word's own are left out: those neighbours look for the word.
     """
     symbols, parts, powers = _reduced(words)
     before = np.concatenate([np.zeros((len(words), 1), np.uint64), np.cumsum(parts, axis=1, dtype=np.uint64)], axis=1)
@@ -98,9 +104,9 @@ def neighbour_hashes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     for symbol in range(1, SYMBOLS + 1):
         put = np.uint64(symbol) * powers
         found += [whole - parts + put[:-1], before + put + (whole - before) * np.uint64(BASE)]  # another one; one more
-    hashes = np.sort(np.concatenate(found, axis=1), axis=1)
-    new = np.concatenate([np.ones((len(words), 1), bool), hashes[:, 1:] != hashes[:, :-1]], axis=1)
-    return np.nonzero(new)[0], hashes[new]
+    hashes = np.sort(_short(np.concatenate(found, axis=1)), axis=1)
+    sent = np.concatenate([np.ones((len(words), 1), bool), hashes[:, 1:] != hashes[:, :-1]], axis=1) & (hashes >= _short(whole))
+    return np.nonzero(sent)[0], hashes[sent]
 
 
 def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
@@ -120,17 +126,20 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, words in _by_length(batches):
-            yield pa.RecordBatch.from_arrays([pa.array(reduced_hashes(words).view(np.int64)), *rows.columns], ["reduced", "near", "near_n"])
+            yield pa.RecordBatch.from_arrays([pa.array(reduced_hashes(words).view(np.int32)), *rows.columns], ["reduced", "near", "near_n"])
 
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, words in _by_length(batches):
             which, hashes = neighbour_hashes(words)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), rows.column(0).take(pa.array(which))], ["reduced", "word"])
-
-    known = vocabulary.select("word", "n").mapInArrow(reduce, "reduced long, near string, near_n long")
-    around = vocabulary.select("word").mapInArrow(surround, "reduced long, word string")
-    met = around.join(known, "reduced").filter(F.abs(F.char_length("word") - F.char_length("near")) <= 1)
-    return met.filter(F.levenshtein("word", "near", 1) == 1).drop("reduced")
+            columns = [pa.array(hashes.view(np.int32)), pa.array(reduced_hashes(words).view(np.int32)[which])]
+            yield pa.RecordBatch.from_arrays([*columns, *rows.take(pa.array(which)).columns], ["reduced", "own", "word", "n"])
+
+    known = vocabulary.select("word", "n").mapInArrow(reduce, "reduced int, near string, near_n long")
+    around = vocabulary.select("word", "n").mapInArrow(surround, "reduced int, own int, word string, n long")
+    met = around.join(known.hint("shuffle_hash"), "reduced").filter((F.col("own") != F.col("reduced")) | (F.col("word") < F.col("near")))
+    met = met.filter(F.abs(F.char_length("word") - F.char_length("near")) <= 1).filter(F.levenshtein("word", "near", 1) == 1)
+    pair = lambda *columns: F.struct(*(F.col(c).alias(name) for c, name in zip(columns, ("word", "near", "near_n"), strict=True)))
+    return met.select(F.inline(F.array(pair("word", "near", "near_n"), pair("near", "word", "n"))))
 
 
 def spelling_forms(vocabulary: DataFrame, times: int = TIMES_AS_OFTEN) -> DataFrame:
