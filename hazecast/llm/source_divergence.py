@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,51 +26,51 @@ TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
 LEAST_DOCS = 3
 SHARE = 1_000_000_000
 TOP_TERMS = 200
-HELD_TERMS = 1 << 17
+HELD_TERMS = 1 << 19
 """Different terms by source that a task counts before it hands them on."""
 BLOCK_COUNTS = 1 << 18
 """Counts, on average, of the terms in one block."""
 
 
-def count_terms(docs: DataFrame) -> DataFrame:
-    """(lang, source, term, n, n_docs): parts of the counts of terms, and of the documents that hold them.
+def _named(docs: DataFrame, *columns: str) -> DataFrame:
+    return docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in columns))
 
-    Each source of a language also has a row with a null term, whether its texts have terms or not.
-    """
+
+def count_terms(docs: DataFrame) -> DataFrame:
+    """(lang, source, term, n, n_docs): parts of the counts of terms, and of the documents that hold them."""
     names = ["lang", "source", "term", "n", "n_docs"]
-    kinds = [pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64()]
 
-    def rows(counts: dict, holders: dict) -> Iterator[pa.RecordBatch]:
-        for (lang, source), terms in counts.items():
-            held = holders[lang, source]
-            columns = [[lang] * (len(terms) + 1), [source] * (len(terms) + 1), [None, *terms], [0, *terms.values()], [0, *(held[t] for t in terms)]]
+    def rows(counts: dict[tuple[str, str], tuple[Counter, Counter]]) -> Iterator[pa.RecordBatch]:
+        for (lang, source), (terms, holders) in counts.items():
+            columns = [[lang] * len(terms), [source] * len(terms), terms.keys(), terms.values(), [holders[t] for t in terms]]
+            kinds = [pa.string()] * 3 + [pa.int64()] * 2
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, holders, size = defaultdict(Counter), defaultdict(Counter), 0
+        counts, size = defaultdict(lambda: (Counter(), Counter())), 0
         for batch in batches:
             for lang, source, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                found = Counter(TERM.findall(text.encode().lower().decode()))
-                known = counts[lang, source]
-                size -= len(known)
-                known.update(found)
-                holders[lang, source].update(found.keys())
-                size += len(known)
+                found, (terms, holders) = TERM.findall(text.encode().lower().decode()), counts[lang, source]
+                size -= len(terms)
+                terms.update(found)
+                holders.update(set(found))
+                size += len(terms)
                 if size >= HELD_TERMS:
-                    yield from rows(counts, holders)
-                    counts, holders, size = defaultdict(Counter), defaultdict(Counter), 0
-        yield from rows(counts, holders)
+                    yield from rows(counts)
+                    counts.clear()
+                    size = 0
+        yield from rows(counts)
 
-    text = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    return text.mapInArrow(count, "lang string, source string, term string, n long, n_docs long")
+    return _named(docs, "lang", "source", "text").mapInArrow(count, "lang string, source string, term string, n long, n_docs long")
 
 
 def common_terms(counts: DataFrame, least_docs: int = LEAST_DOCS) -> DataFrame:
     """(lang, term, n, sources) for terms that enough documents of a language hold.
 
-    ``sources`` lists (source, n) for the sources that have the term, and ``n`` is their sum.
+    ``sources`` lists (source, n) for the sources that have the term, and ``n`` is their sum. Counts come
+    added up by task, so they move once, by term, and both sums are made there.
     """
-    by_source = counts.filter("term IS NOT NULL").groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
+    by_source = counts.repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
     terms = by_source.groupBy("lang", "term").agg(
         F.sum("n_docs").alias("n_docs"), F.sum("n").alias("n"), F.collect_list(F.struct("source", "n")).alias("sources")
     )
@@ -82,9 +83,11 @@ def share(count: int, total: int, terms: int) -> int:
 
 
 def _share(count: Column, total: Column, terms: Column) -> Column:
-    """As :func:`share`, in columns. Decimals hold products beyond a long."""
+    """As :func:`share`, in columns. Products beyond a long are worked out as decimals, which are slower."""
     wide = (count + 1).cast("decimal(19,0)") * F.lit(SHARE).cast("decimal(10,0)")
-    whole = F.call_function("div", wide, (total + terms).cast("decimal(19,0)"))
+    divide = lambda a, b: F.call_function("div", a, b)
+    fits = count < (1 << 63) // SHARE - 1
+    whole = F.when(fits, divide((count + 1) * SHARE, total + terms)).otherwise(divide(wide, (total + terms).cast("decimal(19,0)")))
     return F.lit(1).cast("long") + whole
 
 
@@ -106,10 +109,9 @@ def run_divergence(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.nda
 def _compare(terms: pa.Table, groups: pa.Table) -> pa.Table:
     """(lang, source, item, value): what a block of terms adds to the divergence of each pair of sources."""
     sources, totals, vocabulary = (groups.column(c).to_pylist() for c in ("source", "total", "vocabulary"))
-    _, term = np.unique(terms.column("term").to_numpy(), return_inverse=True)
-    place = {s: i for i, s in enumerate(sources)}
-    source = np.array([place[s] for s in terms.column("source").to_pylist()], np.int64)
-    size = int(term.max()) + 1 if len(term) else 0
+    term = terms.column("term").combine_chunks().dictionary_encode()
+    source = pc.index_in(terms.column("source"), pa.array(sources, pa.string())).to_numpy()
+    term, size = term.indices.to_numpy(), len(term.dictionary)
     counts = np.zeros((len(sources), size), np.int64)
     counts[source, term] = terms.column("n").to_numpy()
     widest = np.argsort((counts > 0).sum(axis=1), kind="stable")
@@ -140,10 +142,9 @@ def source_divergence(docs: DataFrame, least_docs: int = LEAST_DOCS, top_terms:
     Null text, lang and source count as empty strings. A source without terms is compared like any other; in
     a language without common terms all values of pairs are 0. Repeated rows count as often as they come.
     """
-    counts = settled(count_terms(docs))
-    terms = settled(common_terms(counts, least_docs))
+    terms = settled(common_terms(count_terms(docs), least_docs))
     by_source = terms.select("lang", "term", F.inline("sources"))
-    occurring = counts.filter("term IS NULL").select("lang", "source").distinct()
+    occurring = _named(docs, "lang", "source").distinct()
     vocabulary = terms.groupBy("lang").agg(F.count("*").alias("vocabulary"), F.sum("n").alias("lang_total"), F.sum(F.size("sources")).alias("held"))
     totals = by_source.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = settled(
