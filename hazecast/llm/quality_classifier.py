@@ -31,6 +31,8 @@ LEAST_RATIO = 8.0
 WORD_SPREAD = 0.3
 """Scale of the word measures in the fit, the same for all, so that the penalty holds rare words back."""
 KEEP_FROM = 0.5
+FEW_SITES = 100_000
+"""Sites whose priors are sent to every task, some 10 MB."""
 UPPER = string.ascii_uppercase.encode()
 DIGITS = string.digits.encode()
 SIGNS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
@@ -123,7 +125,9 @@ def fit_text_model(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_E
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_examples)
     )
-    examples = settled(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "good").limit(2 * max_examples))
+    # Rows that repeat a doc_id are one example, so there are no more of them than chosen labels.
+    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.first("good").alias("good"))
+    examples = settled(examples.select("text", "good"))
     words = telling_words(examples)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,10 +136,11 @@ def fit_text_model(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_E
             rows = [[*shape(t), *(float(w in found) for w in words)] for t in texts for found in [distinct_words(t)]]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), batch.column(1)], ["x", "good"])
 
-    rows = examples.mapInArrow(measure, "x array<double>, good int").toPandas()
-    if rows["good"].nunique() < 2:
+    rows = examples.mapInArrow(measure, "x array<double>, good int").toArrow()
+    good = rows.column("good").to_numpy().astype(float)
+    if len(np.unique(good)) < 2:
         return TextModel(np.zeros(8), [], 0.5)
-    x, good = np.stack(rows["x"]), rows["good"].to_numpy(float)
+    x = rows.column("x").combine_chunks().flatten().to_numpy().reshape(len(good), -1)
     mean, spread = x.mean(axis=0), x.std(axis=0) + 1e-9
     spread[7:] = WORD_SPREAD
     w = fit_logistic((x - mean) / spread, good)
@@ -182,26 +187,31 @@ def judge_documents(
     site = F.struct(F.col(host).alias("host"), F.col(path).alias("path"))
     paths = docs.select(site.alias("site"), evidence("text").alias("p")).groupBy("site").agg(*sums("p"))
     paths = settled(paths)
-    hosts = paths.groupBy(F.struct("site.host").alias("host")).agg(*(F.sum(c).alias(c) for c in ("n", "total", "squares")))
-    n, total = hosts.agg(F.sum("n"), F.sum("total")).first()
+    hosts = paths.groupBy(F.struct("site.host").alias("host")).agg(
+        *(F.sum(c).alias(c) for c in ("n", "total", "squares")), F.count("*").alias("paths")
+    )
+    n, total, sites = hosts.agg(F.sum("n"), F.sum("total"), F.sum("paths")).first()
     overall = total / n if n else 0.5
     pull = _pull(hosts, F.lit(overall))
     hosts = hosts.select("host", ((F.col("total") + pull * overall) / (F.col("n") + pull)).alias("host_prior"))
     paths_in = paths.withColumn("host", F.struct("site.host")).join(hosts, "host")
     pull = _pull(paths_in, F.col("host_prior"))
-    prior = (F.col("total") + pull * F.col("host_prior")) / (F.col("n") + pull)
     site_key, priors, p, name = (free_name(docs, c) for c in ("site_", "priors_", "evidence_", "quality"))
-    known = paths_in.select(F.col("site").alias(site_key), F.struct("host_prior", prior.alias("path_prior")).alias(priors))
+    known = paths_in.select(F.col("site").alias(site_key), F.struct("host_prior", "total", "n").alias(priors))
+    if sites and sites <= FEW_SITES:
+        known = F.broadcast(known)  # texts stay where they are; with more sites both sides are shuffled
 
     odds = lambda x: F.log(F.greatest(x, F.lit(1e-9)) / F.greatest(1 - x, F.lit(1e-9)))
-    logit = odds(F.col(p)) - math.log(model.base / (1 - model.base)) + odds(F.col(priors)["path_prior"])
+    site_rest, n_rest = F.col(priors)["total"] - F.col(p), F.col(priors)["n"] - 1
+    prior = (site_rest + pull * F.col(priors)["host_prior"]) / (n_rest + pull)  # a document is no evidence for its own prior
+    logit = odds(F.col(p)) - math.log(model.base / (1 - model.base)) + odds(prior)
     judged = docs.withColumn(p, evidence("text")).withColumn(site_key, site).join(known, site_key)
     return judged.select(
         *(F.col(f"`{c}`") for c in docs.columns),
         F.struct(
             F.col(p).alias("evidence"),
             F.col(priors)["host_prior"].alias("host_prior"),
-            F.col(priors)["path_prior"].alias("path_prior"),
+            prior.alias("path_prior"),
             (1 / (1 + F.exp(-logit))).alias("score"),
         ).alias(name),
     )

@@ -93,7 +93,7 @@ def _share(count: Column, total: Column, terms: Column) -> Column:
 
 def run_lengths(column: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(where runs of equal numbers begin, those numbers)."""
-    starts = np.flatnonzero(np.r_[True, column[1:] != column[:-1]])
+    starts = np.flatnonzero(np.r_[True, column[1:] != column[:-1]][: len(column)])
     return starts, column[starts]
 
 

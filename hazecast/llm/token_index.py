@@ -31,6 +31,8 @@ NO_ID = -(1 << 63)
 """Stands for a null doc_id in a shard; such documents come first."""
 TEXTS = 512
 """Texts that are split into words at a time."""
+KNOWN_WORDS = 1 << 19
+"""Different words that an encoder remembers from shard to shard, some 100 MB; with more it starts anew."""
 ONE_BLANK = bytes.maketrans(BLANKS.encode(), b" " * len(BLANKS))
 SHARD = "shard long, doc_ids binary, lengths binary, planes array<binary>, ranks array<binary>"
 
@@ -50,6 +52,11 @@ class WordEncoder:
         self.letters = {ord(c): as_bytes.pre_tokenize_str(c)[0][0] for c in latin if c == c.lower()}
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.marks = {m: self.tokenizer.encode(m, add_special_tokens=False).ids for m in (".", ",", "")}
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.ids, self.sizes = np.zeros(0, np.uint16), np.zeros(0, np.int64)  # of the known words, one after the other
 
     def words(self, text: str | None) -> list[str]:
         """The text's words in lower case, as far as that leaves their ids the same."""
@@ -73,19 +80,21 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, END after each; number of ids per text)."""
-        known: dict[str, int] = {}
-        ids, sizes, out, lengths = np.zeros(0, np.uint16), np.zeros(0, np.int64), [], []
+        out, lengths = [], []
         for start in range(0, len(texts), TEXTS):
+            if len(self.known) > KNOWN_WORDS:
+                self.forget()
+            known = self.known
             split = list(map(self.words, texts[start : start + TEXTS]))
             new = list({w for words in split for w in words}.difference(known))
             known |= {w: len(known) + i for i, w in enumerate(new)}
             found = list(self.word_ids(new))
-            sizes = np.concatenate([sizes, np.array([len(x) for x in found], np.int64)])
-            ids = np.concatenate([ids, np.array(list(chain.from_iterable(found)), np.uint16)])
+            self.sizes = np.concatenate([self.sizes, np.array([len(x) for x in found], np.int64)])
+            self.ids = np.concatenate([self.ids, np.array(list(chain.from_iterable(found)), np.uint16)])
             which = np.array(list(map(known.__getitem__, chain.from_iterable(split))), np.int64)
-            taken, first = sizes[which], (np.cumsum(sizes) - sizes)[which]
+            taken, first = self.sizes[which], (np.cumsum(self.sizes) - self.sizes)[which]
             ends = np.cumsum(taken)
-            text = ids[np.arange(taken.sum()) + np.repeat(first - ends + taken, taken)]
+            text = self.ids[np.arange(taken.sum()) + np.repeat(first - ends + taken, taken)]
             total = np.concatenate([[0], ends])[np.cumsum([len(words) for words in split])]
             out.append(np.insert(text, total, END))
             lengths.append(np.diff(total, prepend=0) + 1)

@@ -41,7 +41,9 @@ def rows():
 
 @pytest.fixture(scope="module")
 def docs(spark, rows):
-    return spark.createDataFrame(rows, SCHEMA).repartition(3).cache()
+    made = spark.createDataFrame(rows, SCHEMA).repartition(3).cache()
+    yield made
+    made.unpersist()
 
 
 @pytest.fixture(scope="module")
