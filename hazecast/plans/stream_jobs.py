@@ -8,6 +8,7 @@ from hazecast.operators.quality import late_by_day
 from hazecast.plans.common import table
 from hazecast.session import job_dir
 from hazecast.sources.tables import table_path
+from hazecast.streaming.day_store import arrivals, land_stream
 from hazecast.streaming.refresh import run_stream_refresh
 from hazecast.streaming.set_aside import set_aside_late
 
@@ -32,3 +33,10 @@ def stream_set_aside(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per station and day, the readings that arrived too late for the streaming refresh."""
     table(spark, base_dir, "measurements")
     return late_by_day(set_aside_late(spark, _landed(base_dir), job_dir(spark, "stream-set-aside")))
+
+
+def readings_day_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land the measurements as typed readings stored by day; what each day's arrivals brought."""
+    table(spark, base_dir, "measurements")
+    land_stream(spark, _landed(base_dir), root := job_dir(spark, "readings-by-day"))
+    return arrivals(spark, root)

@@ -99,19 +99,23 @@ def tail_starts(spark: SparkSession, state: DataFrame, spans: DataFrame, radius:
 
 
 def _replace_tails(
-    spark: SparkSession, path: str, new_rows: DataFrame, starts: DataFrame, base: DataFrame | None
+    spark: SparkSession, path: str, new_rows: DataFrame, starts: DataFrame, base: DataFrame | None, since: dt.date
 ) -> None:
-    """Replace each station's rows from ``keep_from`` on with ``new_rows`` (plus base rows of keys they lack)."""
+    """Replace each station's rows from ``keep_from`` on with ``new_rows`` (plus base rows of keys they lack).
+
+    No row before ``since`` changes, so earlier dates are neither read nor written.
+    """
     tails = starts.select("station_id", F.col("keep_from").alias("__from"))
     in_tail = F.col("__from").isNull() | (F.col("timestamp") >= F.col("__from"))
     incoming = new_rows
     if base is not None:
+        base = base.filter(F.col("timestamp") >= F.lit(since))
         restored = (
             base.join(tails, "station_id").filter(in_tail).drop("__from")
             .join(new_rows.select("station_id", "timestamp").distinct(), ["station_id", "timestamp"], "left_anti")
         )
         incoming = restored.select(*FEATURE_COLUMNS).unionByName(new_rows.select(*FEATURE_COLUMNS))
-    old = store.feature_rows(spark, path)
+    old = store.feature_rows(spark, path, since)
     if old is None:
         store.write_dated(incoming, path)
         return
@@ -157,13 +161,11 @@ def refresh_batch(
 
     state = _state(spark, state_dir)
     starts = tail_starts(spark, state, spans)
-    deepest = starts.agg(F.to_date(F.min("need_from")), F.count(F.when(F.col("need_from").isNull(), 1))).first()
-    if deepest[1] == 0 and deepest[0] is not None:
-        # No station's tail begins before this day, so no table is read before it.
-        since = F.lit(deepest[0])
-        state = state.filter(F.col(DAY) >= since)
-        weather_hours = weather_hours.filter(F.col("time") >= since)
-        base_table = base_table.filter(F.col("timestamp") >= since)
+    # A station whose tail is its whole series has nothing before its first instant.
+    limits = starts.join(spans, "station_id").agg(*(F.to_date(F.min(F.coalesce(c, "first_ts"))) for c in ("need_from", "keep_from")))
+    needed, kept = limits.first()
+    state = state.filter(F.col(DAY) >= F.lit(needed))
+    weather_hours = weather_hours.filter(F.col("time") >= F.lit(needed))
     tail_input = state.join(starts.select("station_id", "need_from"), "station_id").filter(
         F.col("need_from").isNull() | (F.col("ts") >= F.col("need_from"))
     ).drop("need_from", DAY)
@@ -171,8 +173,8 @@ def refresh_batch(
     keep = feats.join(starts.select("station_id", "keep_from"), "station_id").filter(
         F.col("keep_from").isNull() | (F.col("timestamp") >= F.col("keep_from"))
     ).drop("keep_from").checkpoint(eager=True)
-    _replace_tails(spark, result_path, keep, starts, None)
-    _replace_tails(spark, table_path, keep, starts, base_table)
+    _replace_tails(spark, result_path, keep, starts, None, kept)
+    _replace_tails(spark, table_path, keep, starts, base_table, kept)
 
 
 def run_stream_refresh(

@@ -1,11 +1,13 @@
 """The streaming refresh equals one batch over the accepted readings, however it is cut and restarted."""
 
 import datetime as dt
+import re
 
 from hazecast.operators.features import station_features
 from hazecast.operators.pivot import hourly_wide
 from hazecast.operators.readings import accepted_within, typed_readings
 from hazecast.schemas import FEATURE_COLUMNS, FEATURE_HISTORY, MEASUREMENTS
+from hazecast.sources import store
 from hazecast.streaming.refresh import run_stream_refresh
 from tests.oracle import compare
 
@@ -38,7 +40,7 @@ def expected(spark, df, weather):
     return station_features(hourly_wide(acc), weather).select(*FEATURE_COLUMNS).toPandas()
 
 
-def test_stream_equals_batch_across_restarts(spark, tmp_path):
+def test_stream_equals_batch_across_restarts(spark, tmp_path, monkeypatch):
     df = measurements(spark)
     weather = spark.createDataFrame([(1, T0 + dt.timedelta(hours=h), 2.0, 90, 990.0, T0) for h in range(0, 200, 2)], WEATHER)
     base = spark.createDataFrame([], FEATURE_HISTORY)
@@ -48,7 +50,10 @@ def test_stream_equals_batch_across_restarts(spark, tmp_path):
     first = run_stream_refresh(spark, landing, weather, base, root)
     assert first.count() > 0
     land(df, landing, [(T0 + dt.timedelta(hours=131), T0 + dt.timedelta(hours=170)), (T0 + dt.timedelta(hours=170), far)])
+    opened, read = [], store.feature_rows
+    monkeypatch.setattr(store, "feature_rows", lambda spark, path, since=None: opened.append(since) or read(spark, path, since))
     again = run_stream_refresh(spark, landing, weather, base, root)
+    assert opened[-1] is None and min(opened[2:-1]) >= T0.date() + dt.timedelta(days=3)  # batches leave earlier dates alone
     want = expected(spark, df, weather)
     assert compare(again, want) == []
     replay = run_stream_refresh(spark, landing, weather, base, root)
@@ -72,3 +77,13 @@ def test_dates_without_rows_left_are_emptied(spark, tmp_path):
     middle = late + dt.timedelta(days=2)
     land(df, landing, [(dt.datetime(2000, 1, 1), middle), (middle, dt.datetime(2030, 1, 1))])
     assert compare(run_stream_refresh(spark, landing, weather, base, root), expected(spark, df, weather)) == []
+
+
+def test_later_dates_are_read_alone(spark, tmp_path):
+    path = str(tmp_path / "table")
+    rows = [{"station_id": 1, "timestamp": T0 + dt.timedelta(days=i), "pm25": 1.0} for i in range(5)]
+    store.create_table(path, spark.createDataFrame(rows, "station_id long, timestamp timestamp, pm25 double"))
+    found = store.feature_rows(spark, path, T0.date() + dt.timedelta(days=3))
+    assert found.count() == 2
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*event_date[^\]]*>= 2025-12-04", plan)
