@@ -18,6 +18,7 @@ from hazecast.functions.interactions import (
     wind_interaction,
 )
 from hazecast.functions.time import day_of_week, hour_of_day, parse_instant
+from hazecast.operators.blocks import own_rows
 from hazecast.operators.fill import ffill_limited, fill_by_time, fill_limited_both, fill_unlimited, series_window
 from hazecast.operators.weather import WEATHER_LIST, with_weather_lists
 from hazecast.operators.windows import add_pm25_windows
@@ -99,14 +100,15 @@ def station_features(
 
     Weather rides along as a list per row until the windows are done, because a repeated
     weather hour repeats the row and would otherwise shift every row count. Without weather
-    the three weather columns and both interactions are absent.
+    the three weather columns and both interactions are absent. With the block of :func:`row_blocks` among
+    the keys the result is the same, and the windows of one series run in many tasks.
     """
     if weather_hours is None:
-        feats = pm25_features(wide, keys)
+        feats = own_rows(pm25_features(wide, keys))
         cols = [c for c in FEATURE_COLUMNS if c not in ("surface_pressure", "wind_speed", "wind_direction",
                                                         "pm25_wind_interaction", "temp_humidity_interaction")]
         return usable(feats, require_label).select(*[k for k in keys if k not in cols], *cols)
-    feats = usable(pm25_features(with_weather_lists(wide, weather_hours), keys), require_label)
+    feats = usable(own_rows(pm25_features(with_weather_lists(wide, weather_hours), keys)), require_label)
     joined = feats.select(*(c for c in feats.columns if c != WEATHER_LIST), F.inline_outer(WEATHER_LIST))
     out = joined.withColumns(
         {
