@@ -10,9 +10,10 @@ Shards are rows of Parquet files, so any storage that Spark reaches can hold the
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,6 @@ END = 2
 """Token id that closes each document."""
 NO_ID = -(1 << 63)
 """Stands for a null doc_id in a shard; such documents come first."""
-TEXTS = 512
-"""Texts that are split into words at a time."""
 ONE_BLANK = bytes.maketrans(BLANKS.encode(), b" " * len(BLANKS))
 SHARD = "shard long, doc_ids binary, lengths binary, planes array<binary>, ranks array<binary>"
 
@@ -49,7 +48,6 @@ class WordEncoder:
         latin = filter(str.isalpha, map(chr, range(0x80, 0x250)))
         self.letters = {ord(c): as_bytes.pre_tokenize_str(c)[0][0] for c in latin if c == c.lower()}
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.marks = {m: self.tokenizer.encode(m, add_special_tokens=False).ids for m in (".", ",", "")}
 
     def words(self, text: str | None) -> list[str]:
         """The text's words in lower case, as far as that leaves their ids the same."""
@@ -60,36 +58,36 @@ class WordEncoder:
             words = [own if any(s in w for s in special) else w for w, own in zip(words, plain.decode().split(" "), strict=True)]
         return words
 
-    def word_ids(self, words: list[str]) -> Iterator[list[int]]:
-        """Ids of each word. Latin letters with at most one mark after them go straight to the model."""
-        merge = self.tokenizer.model.tokenize
-        for word in words:
-            letters, mark = (word[:-1], word[-1]) if word[-1:] in (".", ",") else (word, "")
-            plain = letters if letters.isascii() else letters.translate(self.letters)
-            if letters.isalpha() and letters.islower() and len(plain) == len(letters.encode()):
-                yield [t.id for t in merge(plain)] + self.marks[mark]
-            else:
-                yield self.tokenizer.encode(word, add_special_tokens=False).ids
-
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, END after each; number of ids per text)."""
-        known: dict[str, int] = {}
-        ids, sizes, out, lengths = np.zeros(0, np.uint16), np.zeros(0, np.int64), [], []
-        for start in range(0, len(texts), TEXTS):
-            split = list(map(self.words, texts[start : start + TEXTS]))
-            new = list({w for words in split for w in words}.difference(known))
-            known |= {w: len(known) + i for i, w in enumerate(new)}
-            found = list(self.word_ids(new))
-            sizes = np.concatenate([sizes, np.array([len(x) for x in found], np.int64)])
-            ids = np.concatenate([ids, np.array(list(chain.from_iterable(found)), np.uint16)])
-            which = np.array(list(map(known.__getitem__, chain.from_iterable(split))), np.int64)
-            taken, first = sizes[which], (np.cumsum(sizes) - sizes)[which]
-            ends = np.cumsum(taken)
-            text = ids[np.arange(taken.sum()) + np.repeat(first - ends + taken, taken)]
-            total = np.concatenate([[0], ends])[np.cumsum([len(words) for words in split])]
-            out.append(np.insert(text, total, END))
-            lengths.append(np.diff(total, prepend=0) + 1)
-        return np.concatenate(out), np.concatenate(lengths)
+        known, end = KnownWords(self), np.uint16(END).tobytes()
+        found = [b"".join(map(known.__getitem__, self.words(text))) + end for text in texts]
+        return np.frombuffer(b"".join(found), np.uint16), np.array([len(x) // 2 for x in found], np.int64)
+
+
+class KnownWords(dict):
+    """Ids of words as bytes, 16 bits each, found when a word is first asked for."""
+
+    def __init__(self, encoder: WordEncoder) -> None:
+        self.encoder, self.merge = encoder, encoder.tokenizer.model.tokenize
+        self.letters: dict[str, bytes | None] = {}  # of small Latin letters without the marks after them, which many words share
+
+    def __missing__(self, word: str) -> bytes:
+        letters = word.rstrip(punctuation)
+        if not letters or (ids := self.letter_ids(letters)) is None:
+            ids = array("H", self.encoder.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        elif len(letters) < len(word):
+            ids += self[word[len(letters) :]]
+        self[word] = ids
+        return ids
+
+    def letter_ids(self, letters: str) -> bytes | None:
+        """Ids of a word of small Latin letters, straight from the model; None for any other."""
+        if letters not in self.letters:
+            plain = letters if letters.isascii() else letters.translate(self.encoder.letters)
+            is_plain = letters.isalpha() and letters.islower() and len(plain) == len(letters.encode())
+            self.letters[letters] = array("H", [t.id for t in self.merge(plain)]).tobytes() if is_plain else None
+        return self.letters[letters]
 
 
 @cache
