@@ -11,6 +11,7 @@ from hazecast.sources.tables import table_path
 from hazecast.streaming.day_store import arrivals, land_stream
 from hazecast.streaming.refresh import run_stream_refresh
 from hazecast.streaming.set_aside import set_aside_late
+from hazecast.streaming.station_state import run_station_refresh
 
 
 def _landed(base_dir: str) -> str:
@@ -29,6 +30,12 @@ def feature_stream_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def feature_station_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The same feature rows from a stream that remembers recent readings per station and reads no stored history."""
+    weather = table(spark, base_dir, "weather_hours")
+    return run_station_refresh(spark, _landed(base_dir), weather, job_dir(spark, "station-stream"))
+
+
 def stream_set_aside(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per station and day, the readings that arrived too late for the streaming refresh."""
     table(spark, base_dir, "measurements")
