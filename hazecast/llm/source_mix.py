@@ -1,14 +1,15 @@
 """Mix document sources to target weights by weighted fair queueing.
 
-The documents of each source queue in shuffled order. A document's virtual finish time is the
-number of words that its source has queued up to its end, divided by the source's target. All
-queues are served side by side, the most urgent finish time first, and service stops when the words
-of the total budget are given out. As the targets add up to the budget, that is at time 1.
+The documents of each source queue in shuffled order, round after round. A virtual finish time is the
+number of words that the source has queued up to that point, divided by the source's target. All
+queues are served side by side, the earliest finish time first, and service stops when the words
+of the total budget are given out. Documents are served in packets of a few words, so that a very long one
+holds up nobody and its source still comes near its target.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazecast.llm.common import WORD, documents, free_name, settled
@@ -17,6 +18,10 @@ WEIGHTS = (1.0, 2.0, 3.0)
 MAX_REPEATS = 3
 SLICE = 2048
 """Documents, on average, in one slice of the shuffled order."""
+PACKET = 32
+"""Words served at a time."""
+MOST_TICKS = 1 << 20
+"""Most steps in which finish times are counted."""
 
 
 def word_count(text: Column) -> Column:
@@ -46,12 +51,59 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_r
     return shared.select("source", "source_size", target.alias("target"))
 
 
+def _served(queued: DataFrame, max_repeats: int) -> Column:
+    """Words of each row of ``queued`` that are served before the total budget is used up.
+
+    Every copy of a document is cut into packets, each with its own finish time. Packets are counted by ticks of
+    that time, which shows the tick in which the budget ends; only the packets of that one tick are put in order.
+    """
+    size, parts = F.col("size"), F.ceil(F.col("size") / PACKET)
+
+    def finish(copy: Column, part: Column) -> Column:
+        return (F.col("start") + copy * F.col("source_size") + F.least((part + 1) * PACKET, size)) / F.col("target")
+
+    def words(part: Column) -> Column:
+        return F.least(F.lit(PACKET), size - part * PACKET)
+
+    budget = queued.agg(F.sum("size")).first()[0]
+    if not budget:
+        return F.lit(0)
+    ticks = min(MOST_TICKS, budget // (PACKET * SLICE) + 1)
+    number = F.explode(F.sequence(F.lit(0), parts * max_repeats - 1))
+    packets = queued.filter("size > 0").select("*", number.alias("number")).withColumn("part", F.col("number") % parts)
+    packets = packets.select(finish(F.floor(F.col("number") / parts), F.col("part")).alias("finish"), "turn", "lane", words(F.col("part")).alias("words"))
+    packets = packets.withColumn("tick", F.floor(F.least("finish", F.lit(float(max_repeats))) * ticks))
+
+    def used_up(rows: DataFrame, before: int, *order: str) -> Row:
+        """The row at which the budget ends, with ``through``: all words up to its end."""
+        running = F.sum("words").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+        return rows.withColumn("through", running + before).filter(F.col("through") >= budget).orderBy("through").first()
+
+    tick = used_up(packets.groupBy("tick").agg(F.sum("words").alias("words")), 0, "tick")
+    last = used_up(packets.filter(F.col("tick") == tick["tick"]), tick["through"] - tick["words"], "finish", "turn", "lane")
+    end, rank = F.lit(last["finish"]), F.struct("turn", "lane")
+    last_rank = F.struct(F.lit(last["turn"]).cast("long").alias("turn"), F.lit(last["lane"]).cast("long").alias("lane"))
+
+    def of_copy(copy: int) -> Column:
+        def add(total: Column, part: Column) -> Column:
+            at_end = finish(F.lit(copy), part) == end
+            in_time = (finish(F.lit(copy), part) < end) | (at_end & (rank <= last_rank))
+            spare = F.when(at_end & (rank == last_rank), last["through"] - budget).otherwise(0)
+            return total + F.when(in_time, words(part) - spare).otherwise(0)
+
+        cut = F.aggregate(F.sequence(F.lit(0).cast("long"), parts - 1), F.lit(0).cast("long"), add)
+        whole, none = finish(F.lit(copy), parts - 1) < end, finish(F.lit(copy), F.lit(0)) > end
+        return F.when((size == 0) | none, 0).when(whole, size).otherwise(cut)
+
+    return sum(of_copy(copy) for copy in range(max_repeats))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = 7) -> DataFrame:
     """(doc_id, size, source_size, target, taken, finish) per row of ``docs``, first served first.
 
-    ``taken`` counts the words that the mix takes of a document: all of them once per round of
-    its source that ends within the budget, and in the last round what fits. Empty and null texts
-    have size 0 and give nothing. Null sources form one source. The order comes from a hash of the
+    ``taken`` counts the words of a document that are served, repeats included, and ``finish`` is when its first copy is
+    done. A source queues up to ``max_repeats`` rounds of its documents. Empty and null texts
+    have size 0 and give nothing; an empty table gives no rows. Null sources form one source. The order comes from a hash of the
     row, so runs agree; equal rows are interchangeable.
     """
     rows = settled(
@@ -69,21 +121,17 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repea
     targets = source_targets(sizes, weights, max_repeats).select(key, "source_size", "target")
 
     queue = Window.partitionBy("key", "slice").orderBy("turn", "doc_id", "size")
-    queued = (
+    ahead = F.sum("size").over(queue.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
+    queued = settled(
         rows.select(key, "slice", "turn", "doc_id", "size")
-        .withColumn("ahead", F.sum("size").over(queue.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
+        .withColumn("ahead", ahead)
         .join(slices.select("key", "slice", "queued"), ["key", "slice"])
         .join(targets, "key")
-        .withColumn("start", F.col("queued") + F.col("ahead"))
-    )
-    budget = F.floor(F.col("target") + 1e-6)
-    served = sum(
-        F.greatest(F.lit(0), F.least("size", budget - F.col("start") - F.col("source_size") * i)) for i in range(max_repeats)
+        .select("doc_id", "size", "source_size", "target", "turn", F.xxhash64("key").alias("lane"), (F.col("queued") + F.col("ahead")).alias("start"))
     )
     finish = F.try_divide(F.col("start") + F.col("size"), F.col("target"))
-    return queued.select(
-        "doc_id", "size", "source_size", "target", served.cast("long").alias("taken"), finish.alias("finish")
-    ).orderBy("finish", "doc_id")
+    taken = _served(queued, max_repeats).cast("long")
+    return queued.select("doc_id", "size", "source_size", "target", taken.alias("taken"), finish.alias("finish")).orderBy("finish", "doc_id")
 
 
 def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
