@@ -1,10 +1,11 @@
-"""Score texts with a smoothed bigram model, walked as a weighted automaton.
+"""Score texts with smoothed n-grams of the corpus as a weighted backoff automaton.
 
-Each word is a state. An arc for a word seen after it carries the probability of that pair,
-smoothed toward the word's own probability. For any other word the failure arc leads back to the root state at
-a cost, and the root has an arc for every word. A text is scored in one walk from left to right.
+Its states are what the last words tell about the next one: two words where both are common, else one word, or nothing (the root).
+An arc for a word that the corpus has after a state carries the smoothed probability of that n-gram. For any other word
+the state's failure arc leads, at a cost, to the state without the oldest word, and the root has an arc for every word. A text is scored in one
+walk from left to right.
 
-The model has as many arcs as the corpus has different pairs, so it never lies in one place. Counts are
+The model has as many arcs as the corpus has different n-grams, so it never lies in one place. Counts are
 kept in shards by hash. Each range of documents asks the shards for the arcs that its own texts can
 take, and is scored with just that part of the automaton.
 """
@@ -19,16 +20,18 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.llm.common import documents, id_block
+from hazecast.llm.common import documents, id_block, settled
 
 END = np.uint64(2)
 """Stands for the end of a text, which is also the state in which the next one starts."""
-PAIR = np.uint64(1)
-"""Lowest bit of a key: set for pairs, clear for single tokens."""
+LONGER = np.uint64(1)
+"""Lowest bit of a key: set for n-grams of two or three tokens, clear for single ones."""
 SMOOTHING = 1000.0
 """Weight of a word's own probability against the counts after a given word."""
 PART = "block long, shard long, keys binary, counts binary, n_tokens long, n_types long"
 DOCS_PER_SHARD = 4096
+COMMON = 0.001
+"""Least share in all tokens of a common one, so there are at most 1,000."""
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -38,19 +41,28 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def token_stream(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(keys of all tokens, keys of each token with the one before it, tokens per text).
-
-    Tokens are the words, A-Z in lower case, and one end per text.
-    """
+def token_stream(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """(keys of all tokens, tokens per text). Tokens are the words, A-Z in lower case, and one end per text."""
     split = [(t or "").encode().lower().split() for t in texts]
     known = {w: i for i, w in enumerate({w for words in split for w in words})}
-    hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in known), np.uint64, len(known)) & ~PAIR
+    hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in known), np.uint64, len(known)) & ~LONGER
     which = np.fromiter((known[w] for words in split for w in words), np.int64)
     tokens = np.insert(hashes[which], np.cumsum([len(words) for words in split]), END)
+    return tokens.astype(np.uint64), np.array([len(words) + 1 for words in split], np.int64)
+
+
+def longer_grams(tokens: np.ndarray, lengths: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(key of each token with the one before it, places of tokens after two common ones, keys of those three).
+
+    A text starts after an end, and no three tokens reach into the text before.
+    """
     before = np.concatenate([[END], tokens[:-1]]).astype(np.uint64)
-    pairs = _mixed(before * np.uint64(0x9E3779B97F4A7C15) + tokens) | PAIR
-    return tokens, pairs, np.array([len(words) + 1 for words in split], np.int64)
+    pairs = _mixed(before * np.uint64(0x9E3779B97F4A7C15) + tokens) | LONGER
+    both = np.isin(before, common) & np.isin(tokens, common)
+    after = np.concatenate([[False], both[:-1]])
+    after[np.cumsum(lengths) - lengths] = False
+    places = np.flatnonzero(after)
+    return pairs, places, _mixed(pairs[places - 1] * np.uint64(0xD6E8FEB86659FD93) + tokens[places]) | LONGER
 
 
 def _packed(keys: np.ndarray, counts: np.ndarray) -> tuple[bytes, bytes]:
@@ -77,11 +89,12 @@ def _training_counts(stream: np.ndarray, learn: np.ndarray) -> tuple[np.ndarray,
     return keys, np.bincount(which, learn, len(keys)).astype(np.int64), which
 
 
-def count_arcs(docs: DataFrame, with_pairs: bool = True) -> DataFrame:
-    """Corpus counts of tokens and, if asked, pairs, for each block of ``docs`` (block, text, learn).
+def count_arcs(docs: DataFrame, common: np.ndarray | None = None) -> DataFrame:
+    """Corpus counts of tokens for each block of ``docs`` (block, text, learn); with ``common`` tokens also those of longer n-grams.
 
     A row answers a block: ``n_tokens`` keys whose count in the corpus differs from that in the block's own
-    texts, with the former. Rows without block have a shard's sums: tokens, and different tokens.
+    texts, with the former. Rows without block have a shard's sums, tokens and different tokens, and its most frequent
+    tokens: all that can be common in the corpus.
     """
     shards = 1 << max(0, (docs.count() // DOCS_PER_SHARD).bit_length())
 
@@ -90,10 +103,11 @@ def count_arcs(docs: DataFrame, with_pairs: bool = True) -> DataFrame:
             blocks, texts, learn = batch.column(0).to_numpy(), batch.column(1).to_pylist(), batch.column(2).to_numpy(zero_copy_only=False)
             for block in np.unique(blocks):
                 own = np.flatnonzero(blocks == block)
-                tokens, pairs, lengths = token_stream([texts[i] for i in own])
+                tokens, lengths = token_stream([texts[i] for i in own])
                 counted = np.repeat(learn[own], lengths)
-                if with_pairs:
-                    tokens, counted = np.concatenate([tokens, pairs]), np.tile(counted, 2)
+                if common is not None:
+                    pairs, places, triples = longer_grams(tokens, lengths, common)
+                    tokens, counted = np.concatenate([tokens, pairs, triples]), np.concatenate([counted, counted, counted[places]])
                 keys, counts, _ = _training_counts(tokens, counted)
                 cuts = np.searchsorted(keys, np.arange(shards + 1, dtype=object) * (1 << 64) // shards) if shards > 1 else [0, len(keys)]
                 parts = [(s, keys[a:b], counts[a:b]) for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b]
@@ -104,8 +118,9 @@ def count_arcs(docs: DataFrame, with_pairs: bool = True) -> DataFrame:
         parts = [_unpacked(n, keys, counts) for _, _, keys, counts, n in asked]
         every, which = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
         total = np.bincount(which, np.concatenate([c for _, c in parts]), len(every)).astype(np.int64)
-        single = (every & PAIR == 0) & (total > 0)
-        yield _rows([(None, asked[0][1], b"", b"", int(total[single].sum()), int(single.sum()))])
+        single = (every & LONGER == 0) & (total > 0)
+        most = single & (total >= COMMON * total[single].sum())
+        yield _rows([(None, asked[0][1], every[most].tobytes(), total[most].tobytes(), int(total[single].sum()), int(single.sum()))])
         at = 0
         for (block, shard, *_), (keys, counts) in zip(asked, parts, strict=True):
             now = total[which[at : at + len(keys)]]
@@ -116,29 +131,94 @@ def count_arcs(docs: DataFrame, with_pairs: bool = True) -> DataFrame:
     return docs.select("block", "text", "learn").mapInArrow(ask, PART).groupBy("shard").applyInArrow(answer, PART)
 
 
-def walk(texts: list[str | None], learn: np.ndarray, known: tuple[np.ndarray, np.ndarray], n: int, v: int, smoothing: float) -> list[np.ndarray]:
-    """(tokens, known tokens, base score, score) per text.
+def common_tokens(sums: DataFrame, n: int) -> np.ndarray:
+    """Sorted keys of the tokens that make up at least ``COMMON`` of all ``n``: at most 1,000, whatever the corpus."""
 
-    ``known`` has sorted keys and their counts in the corpus; the texts' own counts hold for all others.
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                found = np.frombuffer(keys, np.int64)[np.frombuffer(counts, np.int64) >= COMMON * n]
+                yield pa.RecordBatch.from_arrays([pa.array(found)], ["key"])
+
+    found = sums.select("keys", "counts").mapInArrow(find, "key long").collect()
+    return np.sort(np.array([row["key"] for row in found], np.int64).view(np.uint64))
+
+
+class Automaton:
+    """The states and arcs that some texts can take.
+
+    ``arcs`` leads from (state, token), as one number, to the log10 probability of that arc and the next state. State 0 is the root.
+    ``failure`` has each state's cost of leaving it without an arc, and where that leads.
     """
-    tokens, pairs, lengths = token_stream(texts)
-    keys, counts, which = _training_counts(np.concatenate([tokens, pairs]), np.tile(np.repeat(learn, lengths), 2))
-    counts[np.searchsorted(keys, known[0])] = known[1]
-    count, arc = counts[which[: len(tokens)]], counts[which[len(tokens) :]]
-    ends = counts[np.searchsorted(keys, END)]
-    state = np.concatenate([[ends], count[:-1]])  # how often the corpus left the state that each token meets
-    root = (count + 0.5) / (n + 0.5 * (v + 1))
-    failure = smoothing / (state + smoothing)  # 1 from a state without arcs
-    taken = arc / (state + smoothing) + failure * root
-    starts = np.cumsum(lengths) - lengths
-    return [lengths, np.add.reduceat(count > 0, starts, dtype=np.int64), *(np.add.reduceat(np.log10(p), starts) for p in (root, taken))]
+
+    def __init__(self, texts: list[str | None], learn: np.ndarray, known: tuple[np.ndarray, np.ndarray], common: np.ndarray, n: int, v: int, smoothing: float) -> None:
+        """``known`` has sorted keys and their counts in the corpus; the texts' own counts hold for all others."""
+        stream, self.lengths = token_stream(texts)
+        pairs, places, triples = longer_grams(stream, self.lengths, common)
+        counted = np.repeat(learn, self.lengths)
+        keys, counts, _ = _training_counts(np.concatenate([stream, pairs, triples]), np.concatenate([counted, counted, counted[places]]))
+        counts[np.searchsorted(keys, known[0])] = known[1]
+        count = lambda wanted: counts[np.searchsorted(keys, wanted)]
+
+        words, self.tokens = np.unique(stream, return_inverse=True)
+        self.counts, self.n_words = count(words), len(words)
+        self.root = np.log10((self.counts + 0.5) / (n + 0.5 * (v + 1)))
+        self.start = 1 + int(np.searchsorted(words, END)) if len(words) else 0
+
+        # Pairs that the corpus has are arcs of one-word states, and states themselves if both words are common.
+        every_pair, first = np.unique(pairs, return_index=True)
+        seen = count(every_pair) > 0
+        every_pair, first = every_pair[seen], first[seen]
+        last, before = self.tokens[first], np.where(first > 0, self.tokens[first - 1], self.start - 1)
+        is_state = np.isin(words[last], common) & np.isin(words[before], common)
+        state = np.where(is_state, self.n_words + np.cumsum(is_state), 1 + last)
+        in_one = (count(every_pair) + smoothing * 10 ** self.root[last]) / (self.counts[before] + smoothing)
+
+        # Triples are arcs of two-word states; they lead where their last two words do.
+        every_triple, first = np.unique(triples, return_index=True)
+        seen = count(every_triple) > 0
+        every_triple, at = every_triple[seen], places[first[seen]]
+        source, target = (np.searchsorted(every_pair, pairs[i]) for i in (at - 1, at))
+        left = count(every_pair[source])
+        in_two = (count(every_triple) + smoothing * in_one[target]) / (left + smoothing)
+
+        starts = np.concatenate([np.zeros(self.n_words, np.int64), 1 + before, state[source]])
+        reads = np.concatenate([np.arange(self.n_words), last, self.tokens[at]])
+        costs = np.concatenate([self.root, np.log10(in_one), np.log10(in_two)])
+        leads = np.concatenate([1 + np.arange(self.n_words), state, state[target]])
+        self.arcs = dict(zip((starts * self.n_words + reads).tolist(), zip(costs.tolist(), leads.tolist(), strict=True), strict=True))
+        leaving = np.log10(smoothing / (np.concatenate([self.counts, count(every_pair[is_state])]) + smoothing))
+        shorter = np.concatenate([np.zeros(self.n_words, np.int64), 1 + last[is_state]])
+        self.failure = [(0.0, 0), *zip(leaving.tolist(), shorter.tolist(), strict=True)]
+
+    def walk(self) -> list[float]:
+        """Log10 probability of each text."""
+        arcs, failure, n_words, scores, end = self.arcs, self.failure, self.n_words, [], 0
+        tokens = self.tokens.tolist()
+        for length in self.lengths.tolist():
+            state, score = self.start, 0.0
+            for token in tokens[end : end + length]:
+                while (arc := arcs.get(state * n_words + token)) is None:
+                    cost, state = failure[state]
+                    score += cost
+                cost, state = arc
+                score += cost
+            scores.append(score)
+            end += length
+        return scores
+
+    def base(self) -> tuple[np.ndarray, np.ndarray]:
+        """(known tokens, log10 probability from the root's arcs alone) of each text."""
+        starts = np.cumsum(self.lengths) - self.lengths
+        known = np.add.reduceat(self.counts[self.tokens] > 0, starts, dtype=np.int64)
+        return known, np.add.reduceat(self.root[self.tokens], starts)
 
 
 def score_texts(docs: DataFrame, held_out: Column, smoothing: float = SMOOTHING) -> DataFrame:
     """Log10 probability of each text of ``docs`` under a model of those not held out.
 
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score (single tokens with half a count added)
-    and score (the automaton). Null texts are empty: an end only. ``held_out`` null counts as false. Rows without
+    and score (the automaton). Null texts are empty: an end only; an empty table gives no rows. ``held_out`` null counts as false. Rows without
     doc_id are scored like any others.
     """
     rows = docs.select(
@@ -148,20 +228,21 @@ def score_texts(docs: DataFrame, held_out: Column, smoothing: float = SMOOTHING)
         (~F.coalesce(held_out, F.lit(False))).alias("learn"),
     )
     # The sums come first, from single tokens only: that reads the texts once more, but arcs are never stored.
-    n, v = count_arcs(rows, with_pairs=False).filter("block IS NULL").agg(F.sum("n_tokens"), F.sum("n_types")).first()
-    n, v = n or 0, v or 0
+    sums = settled(count_arcs(rows).filter("block IS NULL"))
+    n, v = (x or 0 for x in sums.agg(F.sum("n_tokens"), F.sum("n_types")).first())
+    common = common_tokens(sums, n)
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         parts = [_unpacked(*x) for x in zip(*(answers.column(c).to_pylist() for c in ("n_tokens", "keys", "counts")), strict=True)]
         keys, first = np.unique(np.concatenate([k for k, _ in parts] or [np.zeros(0, np.uint64)]), return_index=True)
         counts = np.concatenate([c for _, c in parts] or [np.zeros(0, np.int64)])[first]
         learn = texts.column("learn").to_numpy()
-        found = walk(texts.column("text").to_pylist(), learn, (keys, counts), n, v, smoothing)
-        columns = [texts.column("doc_id"), ~learn, found[0], found[1], np.full(len(learn), n), found[2], found[3]]
+        model = Automaton(texts.column("text").to_pylist(), learn, (keys, counts), common, n, v, smoothing)
+        columns = [texts.column("doc_id"), ~learn, model.lengths, model.base()[0], np.full(len(learn), n), model.base()[1], model.walk()]
         return pa.table([c if isinstance(c, pa.ChunkedArray) else pa.array(c) for c in columns], [c.split()[0] for c in result.split(", ")])
 
     result = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    answers = count_arcs(rows).filter("block IS NOT NULL").select("block", "keys", "counts", "n_tokens")
+    answers = count_arcs(rows, common).filter("block IS NOT NULL").select("block", "keys", "counts", "n_tokens")
     return rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, result)
 
 

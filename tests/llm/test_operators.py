@@ -121,11 +121,22 @@ def test_mix_meets_targets(docs, rows, empty):
     mix = source_mix.mix_sources(docs).collect()
     assert sorted(map(str, mix)) == sorted(map(str, source_mix.mix_sources(docs).collect()))
     assert len(mix) == len(rows) and sum(r["size"] for r in mix) == sum(len(words(r[1])) for r in rows)
-    taken = collections.Counter()
+    # Plainly: all packets of all copies by finish time, until the budget is used up.
+    packets, budget, served = [], sum(r["size"] for r in mix), collections.Counter()
+    for i, r in enumerate(mix):
+        start = round(r["finish"] * r["target"]) - r["size"] if r["size"] else 0
+        for copy in range(3):
+            for at in range(0, r["size"], source_mix.PACKET):
+                n = min(source_mix.PACKET, r["size"] - at)
+                packets.append(((start + copy * r["source_size"] + at + n) / r["target"], i, n))
+    for _, i, n in sorted(packets):
+        served[i] += min(n, budget)
+        budget -= min(n, budget)
+    assert [r["taken"] for r in mix] == [served[i] for i in range(len(mix))]
+    sources = collections.defaultdict(int)
     for r in mix:
-        assert 0 <= r["taken"] <= 3 * r["size"]
-        taken[r["target"]] += r["taken"]
-    assert all(abs(n - target) < 1 for target, n in taken.items() if list(taken).count(target) == 1 and target)
+        sources[r["source_size"], r["target"]] += r["taken"]
+    assert all(abs(n - target) <= 2 * source_mix.PACKET for (_, target), n in sources.items())
     repeated = source_mix.repeat_documents(docs, source_mix.mix_sources(docs))
     assert repeated.columns == docs.columns and repeated.count() > 0
     assert source_mix.mix_sources(empty).count() == 0
@@ -229,21 +240,31 @@ def test_wavelet_matrix_queries():
     assert matrix.select(5, 3000) == -1
 
 
-def test_scores_match_plain_bigrams(docs, rows, empty):
+@pytest.mark.parametrize("share", [0.001, 0.05, 2.0])
+def test_scores_match_plain_n_grams(docs, rows, empty, monkeypatch, share):
+    """With all, some or no words common enough to be remembered in pairs."""
+    monkeypatch.setattr(ngram_lm, "COMMON", share)
     held_out = lambda i: i is not None and zlib.crc32(str(i).encode()) % 5 == 1
-    single, pairs = collections.Counter(), collections.Counter()
+    single, pairs, triples = collections.Counter(), collections.Counter(), collections.Counter()
     for doc_id, text, *_ in rows:
         if not held_out(doc_id):
             tokens = [*words(text), None]
             single.update(tokens)
             pairs.update(zip([None, *tokens], tokens, strict=False))
+            triples.update(zip([None, *tokens], tokens, tokens[1:], strict=False))
     n, v, want = single.total(), len(single), []
     for doc_id, text, *_ in rows:
         tokens, base, score = [*words(text), None], 0.0, 0.0
-        for before, token in zip([None, *tokens], tokens, strict=False):
+        for i, token in enumerate(tokens):
             root = (single[token] + 0.5) / (n + 0.5 * (v + 1))
             base += math.log10(root)
-            score += math.log10((pairs[before, token] + 20 * root) / (single[before] + 20))
+            before = tokens[i - 1] if i else None
+            chance = (pairs[before, token] + 20 * root) / (single[before] + 20)
+            if i:
+                earlier = tokens[i - 2] if i > 1 else None
+                if min(single[earlier], single[before]) >= share * n:
+                    chance = (triples[earlier, before, token] + 20 * chance) / (pairs[earlier, before] + 20)
+            score += math.log10(chance)
         want.append((doc_id if doc_id is not None else -1, held_out(doc_id), len(tokens), sum(single[t] > 0 for t in tokens), n, base, score))
     found = ngram_lm.score_texts(docs, F.crc32(F.col("doc_id").cast("string")) % 5 == 1, smoothing=20.0).fillna(-1, ["doc_id"]).collect()
     for got, expected in zip(sorted(map(tuple, found)), sorted(want), strict=True):
