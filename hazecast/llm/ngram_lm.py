@@ -30,6 +30,8 @@ SMOOTHING = 1000.0
 """Weight of a word's own probability against the counts after a given word."""
 PART = "block long, shard long, keys binary, counts binary, n_tokens long, n_types long"
 DOCS_PER_SHARD = 4096
+STRETCH = 256
+"""Tokens of a text that are walked in one go."""
 COMMON = 0.001
 """Least share in all tokens of a common one, so there are at most 1,000."""
 
@@ -147,65 +149,80 @@ def common_tokens(sums: DataFrame, n: int) -> np.ndarray:
 class Automaton:
     """The states and arcs that some texts can take.
 
-    ``arcs`` leads from (state, token), as one number, to the log10 probability of that arc and the next state. State 0 is the root.
-    ``failure`` has each state's cost of leaving it without an arc, and where that leads.
+    State 0 is the root, the next ones are single words, and the last ones two common words. ``arcs`` has (state, token) as one number,
+    sorted; ``weights`` and ``leads`` have the log10 probability of each arc and the state that it leads to. Leaving a
+    state without an arc costs ``failure`` and leads to its ``shorter`` state.
     """
 
     def __init__(self, texts: list[str | None], learn: np.ndarray, known: tuple[np.ndarray, np.ndarray], common: np.ndarray, n: int, v: int, smoothing: float) -> None:
         """``known`` has sorted keys and their counts in the corpus; the texts' own counts hold for all others."""
         stream, self.lengths = token_stream(texts)
         pairs, places, triples = longer_grams(stream, self.lengths, common)
-        counted = np.repeat(learn, self.lengths)
-        keys, counts, _ = _training_counts(np.concatenate([stream, pairs, triples]), np.concatenate([counted, counted, counted[places]]))
+        counted, size = np.repeat(learn, self.lengths), len(stream)
+        keys, first, which = np.unique(np.concatenate([stream, pairs, triples]), return_index=True, return_inverse=True)
+        counts = np.bincount(which, np.concatenate([counted, counted, counted[places]]), len(keys)).astype(np.int64)
         counts[np.searchsorted(keys, known[0])] = known[1]
-        count = lambda wanted: counts[np.searchsorted(keys, wanted)]
 
-        words, self.tokens = np.unique(stream, return_inverse=True)
-        self.counts, self.n_words = count(words), len(words)
+        word = first < size
+        self.counts, self.n_words = counts[word], int(word.sum())
         self.root = np.log10((self.counts + 0.5) / (n + 0.5 * (v + 1)))
-        self.start = 1 + int(np.searchsorted(words, END)) if len(words) else 0
+        number, is_common = np.cumsum(word) - 1, np.isin(keys[word], common)
+        self.tokens, end = number[which[:size]], number[np.searchsorted(keys, END)]
 
         # Pairs that the corpus has are arcs of one-word states, and states themselves if both words are common.
-        every_pair, first = np.unique(pairs, return_index=True)
-        seen = count(every_pair) > 0
-        every_pair, first = every_pair[seen], first[seen]
-        last, before = self.tokens[first], np.where(first > 0, self.tokens[first - 1], self.start - 1)
-        is_state = np.isin(words[last], common) & np.isin(words[before], common)
-        state = np.where(is_state, self.n_words + np.cumsum(is_state), 1 + last)
-        in_one = (count(every_pair) + smoothing * 10 ** self.root[last]) / (self.counts[before] + smoothing)
+        pair = np.flatnonzero((first >= size) & (first < 2 * size) & (counts > 0))
+        at = first[pair] - size
+        last, before = self.tokens[at], np.where(at > 0, self.tokens[at - 1], end)
+        long = is_common[last] & is_common[before]
+        state, chance = np.zeros(len(keys), np.int64), np.zeros(len(keys))
+        state[pair] = np.where(long, self.n_words + np.cumsum(long), 1 + last)
+        chance[pair] = (counts[pair] + smoothing * 10 ** self.root[last]) / (self.counts[before] + smoothing)
 
         # Triples are arcs of two-word states; they lead where their last two words do.
-        every_triple, first = np.unique(triples, return_index=True)
-        seen = count(every_triple) > 0
-        every_triple, at = every_triple[seen], places[first[seen]]
-        source, target = (np.searchsorted(every_pair, pairs[i]) for i in (at - 1, at))
-        left = count(every_pair[source])
-        in_two = (count(every_triple) + smoothing * in_one[target]) / (left + smoothing)
-
-        starts = np.concatenate([np.zeros(self.n_words, np.int64), 1 + before, state[source]])
-        reads = np.concatenate([np.arange(self.n_words), last, self.tokens[at]])
-        costs = np.concatenate([self.root, np.log10(in_one), np.log10(in_two)])
-        leads = np.concatenate([1 + np.arange(self.n_words), state, state[target]])
-        self.arcs = dict(zip((starts * self.n_words + reads).tolist(), zip(costs.tolist(), leads.tolist(), strict=True), strict=True))
-        leaving = np.log10(smoothing / (np.concatenate([self.counts, count(every_pair[is_state])]) + smoothing))
-        shorter = np.concatenate([np.zeros(self.n_words, np.int64), 1 + last[is_state]])
-        self.failure = [(0.0, 0), *zip(leaving.tolist(), shorter.tolist(), strict=True)]
-
-    def walk(self) -> list[float]:
-        """Log10 probability of each text."""
-        arcs, failure, n_words, scores, end = self.arcs, self.failure, self.n_words, [], 0
-        tokens = self.tokens.tolist()
-        for length in self.lengths.tolist():
-            state, score = self.start, 0.0
-            for token in tokens[end : end + length]:
-                while (arc := arcs.get(state * n_words + token)) is None:
-                    cost, state = failure[state]
-                    score += cost
-                cost, state = arc
-                score += cost
-            scores.append(score)
-            end += length
-        return scores
+        triple = np.flatnonzero((first >= 2 * size) & (counts > 0))
+        third = places[first[triple] - 2 * size]
+        source, target = which[size + third - 1], which[size + third]
+        chance[triple] = (counts[triple] + smoothing * chance[target]) / (counts[source] + smoothing)
+
+        arcs = np.concatenate([np.arange(self.n_words), (1 + before) * self.n_words + last, state[source] * self.n_words + self.tokens[third]])
+        order = np.argsort(arcs)
+        self.arcs = arcs[order]
+        self.weights = np.concatenate([self.root, np.log10(chance[pair]), np.log10(chance[triple])])[order]
+        self.leads = np.concatenate([1 + np.arange(self.n_words), state[pair], state[target]])[order]
+        left = np.concatenate([self.counts, counts[pair[long]]])
+        self.failure = np.concatenate([[0.0], np.log10(smoothing / (left + smoothing))])
+        self.shorter = np.concatenate([np.zeros(1 + self.n_words, np.int64), 1 + last[long]])
+        # The state after each token, where a walk can be taken up.
+        after = state[which[size : 2 * size]]
+        self.after, self.start = np.where(after > 0, after, 1 + self.tokens), 1 + end
+
+    def read(self, state: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(log10 probability, next state) of one token from each of some states, over failure arcs where needed."""
+        score, lead, state, left = np.zeros(len(token)), np.zeros(len(token), np.int64), state.copy(), np.arange(len(token))
+        while len(left):
+            wanted = state[left] * self.n_words + token[left]
+            arc = np.searchsorted(self.arcs, wanted)
+            has = self.arcs.take(arc, mode="clip") == wanted
+            found, arc, left = left[has], arc[has], left[~has]
+            score[found] += self.weights[arc]
+            lead[found] = self.leads[arc]
+            score[left] += self.failure[state[left]]
+            state[left] = self.shorter[state[left]]
+        return score, lead
+
+    def walk(self) -> np.ndarray:
+        """Log10 probability of each text. All texts are walked side by side, long ones in several stretches."""
+        starts = np.cumsum(self.lengths) - self.lengths
+        n = -(-self.lengths // STRETCH)
+        offset = (np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)) * STRETCH
+        at, length = np.repeat(starts, n) + offset, np.minimum(np.repeat(self.lengths, n) - offset, STRETCH)
+        order = np.argsort(-length)
+        at, offset, length = at[order], offset[order], length[order]
+        state, score = np.where(offset > 0, self.after[at - 1], self.start), np.zeros(len(self.tokens))
+        for step in range(length[0]):
+            going = at[: np.searchsorted(-length, -step)] + step
+            score[going], state = self.read(state[: len(going)], self.tokens[going])
+        return np.add.reduceat(score, starts)
 
     def base(self) -> tuple[np.ndarray, np.ndarray]:
         """(known tokens, log10 probability from the root's arcs alone) of each text."""
@@ -238,7 +255,8 @@ def score_texts(docs: DataFrame, held_out: Column, smoothing: float = SMOOTHING)
         counts = np.concatenate([c for _, c in parts] or [np.zeros(0, np.int64)])[first]
         learn = texts.column("learn").to_numpy()
         model = Automaton(texts.column("text").to_pylist(), learn, (keys, counts), common, n, v, smoothing)
-        columns = [texts.column("doc_id"), ~learn, model.lengths, model.base()[0], np.full(len(learn), n), model.base()[1], model.walk()]
+        known_tokens, base = model.base()
+        columns = [texts.column("doc_id"), ~learn, model.lengths, known_tokens, np.full(len(learn), n), base, model.walk()]
         return pa.table([c if isinstance(c, pa.ChunkedArray) else pa.array(c) for c in columns], [c.split()[0] for c in result.split(", ")])
 
     result = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
