@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,12 +46,15 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 def token_stream(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """(keys of all tokens, tokens per text). Tokens are the words, A-Z in lower case, and one end per text."""
-    split = [(t or "").encode().lower().split() for t in texts]
-    known = {w: i for i, w in enumerate({w for words in split for w in words})}
-    hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in known), np.uint64, len(known)) & ~LONGER
-    which = np.fromiter((known[w] for words in split for w in words), np.int64)
-    tokens = np.insert(hashes[which], np.cumsum([len(words) for words in split]), END)
-    return tokens.astype(np.uint64), np.array([len(words) + 1 for words in split], np.int64)
+    plain = pc.ascii_trim_whitespace(pc.ascii_lower(pa.array(texts, pa.large_string()).fill_null("")))
+    split = pc.ascii_split_whitespace(plain)
+    blank = pc.equal(pc.binary_length(plain), 0).to_numpy(zero_copy_only=False)  # split into one empty word
+    lengths = np.where(blank, 0, pc.list_value_length(split).to_numpy(zero_copy_only=False)).astype(np.int64)
+    words = split.flatten()
+    words = words.filter(pc.greater(pc.binary_length(words), 0)).dictionary_encode()
+    different = words.dictionary.cast(pa.large_binary()).to_pylist()
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, different), np.uint64, len(different)) & ~LONGER
+    return np.insert(hashes[words.indices.to_numpy()], np.cumsum(lengths), END), lengths + 1
 
 
 def longer_grams(tokens: np.ndarray, lengths: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -85,10 +89,12 @@ def _rows(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
 
-def _training_counts(stream: np.ndarray, learn: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(different keys of a stream, sorted; how many are to learn from; where each of the stream's keys is)."""
-    keys, which = np.unique(stream, return_inverse=True)
-    return keys, np.bincount(which, learn, len(keys)).astype(np.int64), which
+def _training_counts(stream: np.ndarray, learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(different keys of a stream, sorted; how many of each are to learn from)."""
+    keys, (learned, n) = np.unique(stream), np.unique(stream[learn], return_counts=True)
+    counts = np.zeros(len(keys), np.int64)
+    counts[np.searchsorted(keys, learned)] = n
+    return keys, counts
 
 
 def count_arcs(docs: DataFrame, common: np.ndarray | None = None) -> DataFrame:
@@ -110,7 +116,7 @@ def count_arcs(docs: DataFrame, common: np.ndarray | None = None) -> DataFrame:
                 if common is not None:
                     pairs, places, triples = longer_grams(tokens, lengths, common)
                     tokens, counted = np.concatenate([tokens, pairs, triples]), np.concatenate([counted, counted, counted[places]])
-                keys, counts, _ = _training_counts(tokens, counted)
+                keys, counts = _training_counts(tokens, counted)
                 cuts = np.searchsorted(keys, np.arange(shards + 1, dtype=object) * (1 << 64) // shards) if shards > 1 else [0, len(keys)]
                 parts = [(s, keys[a:b], counts[a:b]) for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b]
                 yield _rows([(int(block), s, *_packed(k, c), len(k), 0) for s, k, c in parts])
