@@ -11,6 +11,7 @@ from tests.oracle import data_dir
 JOBS = [
     "gap_filled_wide",
     "hourly_wide_readings",
+    "unfillable_pm25_gaps",
 ]
 
 
