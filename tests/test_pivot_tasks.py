@@ -12,6 +12,7 @@ JOBS = [
     "gap_filled_wide",
     "hourly_wide_readings",
     "unfillable_pm25_gaps",
+    "rolling_pm25_stats",
 ]
 
 
