@@ -14,6 +14,7 @@ JOBS = [
     "unfillable_pm25_gaps",
     "rolling_pm25_stats",
     "core_pm25_features",
+    "forward_24h_label",
 ]
 
 
