@@ -15,6 +15,7 @@ JOBS = [
     "rolling_pm25_stats",
     "core_pm25_features",
     "forward_24h_label",
+    "pm25_lags",
 ]
 
 
