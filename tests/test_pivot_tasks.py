@@ -16,6 +16,7 @@ JOBS = [
     "core_pm25_features",
     "forward_24h_label",
     "pm25_lags",
+    "pm25_quantiles_approx",
 ]
 
 
