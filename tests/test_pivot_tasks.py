@@ -18,6 +18,7 @@ JOBS = [
     "pm25_lags",
     "pm25_quantiles_approx",
     "hourly_completeness",
+    "pm25_daily_profile",
 ]
 
 
