@@ -13,6 +13,9 @@ from hazecast.streaming.refresh import run_stream_refresh
 from hazecast.streaming.set_aside import set_aside_late
 from hazecast.streaming.station_state import run_station_refresh
 
+BACKLOG_FILES = 1000
+"""Landed files that one batch takes in. A batch rewrites the tails it touches, so a backlog goes faster in few batches."""
+
 
 def _landed(base_dir: str) -> str:
     """The measurements as a glob: a stream takes a plain path for a folder, and the table may be one file."""
@@ -33,7 +36,8 @@ def feature_stream_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 def feature_station_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The same feature rows from a stream that remembers recent readings per station and reads no stored history."""
     weather = table(spark, base_dir, "weather_hours")
-    return run_station_refresh(spark, _landed(base_dir), weather, job_dir(spark, "station-stream"))
+    root = job_dir(spark, "station-stream")
+    return run_station_refresh(spark, _landed(base_dir), weather, root, max_files_per_trigger=BACKLOG_FILES)
 
 
 def stream_set_aside(spark: SparkSession, base_dir: str) -> DataFrame:

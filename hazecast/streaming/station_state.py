@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hazecast.operators.features import station_features
-from hazecast.operators.pivot import hourly_wide
+from hazecast.operators.pivot import hourly_wide, tasks_for
 from hazecast.operators.readings import accepted_within, typed_readings
 from hazecast.schemas import CORE_PARAMETERS, FEATURE_COLUMNS, MEASUREMENTS
 from hazecast.sources.store import try_read
@@ -105,12 +105,13 @@ def write_tails(followed: DataFrame, batch_id: int, weather_hours: DataFrame, ro
     followed.withColumn("ts", F.timestamp_micros("at")).drop("at").write.mode("overwrite").partitionBy("kind").parquet(path)
     touched = spark.read.schema(TOUCHED).parquet(path)
     readings = touched.filter(F.col("kind") == READING).drop("kind")
-    earliest = readings.agg(F.to_date(F.min("ts"))).first()[0]
+    earliest, n = readings.agg(F.to_date(F.min("ts")), F.count("*")).first()
     if earliest is None:
         return
     weather = weather_hours.filter(F.col("time") >= F.lit(earliest))
     starts = touched.filter(F.col("kind") == TAIL).select("station_id", F.col("ts").alias("keep_from"))
-    features = station_features(hourly_wide(readings, by_hour=True), weather).select(*FEATURE_COLUMNS).join(starts, "station_id")
+    wide = hourly_wide(readings, by_hour=True, tasks=tasks_for(n, spark.sparkContext.defaultParallelism))
+    features = station_features(wide, weather).select(*FEATURE_COLUMNS).join(starts, "station_id")
     changed = features.filter(F.col("keep_from").isNull() | (F.col("timestamp") >= F.col("keep_from"))).drop("keep_from")
     changed.write.mode("overwrite").parquet(f"{root}/features/{BATCH}={batch_id}")
 
