@@ -30,6 +30,7 @@ def feature_stream_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
         table(spark, base_dir, "weather_hours"),
         table(spark, base_dir, "feature_history"),
         job_dir(spark, "feature-stream-refresh"),
+        max_files_per_trigger=BACKLOG_FILES,
     )
 
 

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hazecast.operators.features import station_features
-from hazecast.operators.pivot import hourly_wide
+from hazecast.operators.pivot import hourly_wide, tasks_for
 from hazecast.operators.readings import accepted_within, typed_readings
 from hazecast.schemas import CORE_PARAMETERS, FEATURE_COLUMNS, MEASUREMENTS
 from hazecast.sources import store
@@ -169,7 +169,8 @@ def refresh_batch(
     tail_input = state.join(starts.select("station_id", "need_from"), "station_id").filter(
         F.col("need_from").isNull() | (F.col("ts") >= F.col("need_from"))
     ).drop("need_from", DAY)
-    feats = station_features(hourly_wide(tail_input, by_hour=True), weather_hours).select(*FEATURE_COLUMNS)
+    tasks = tasks_for(accepted.count(), spark.sparkContext.defaultParallelism)
+    feats = station_features(hourly_wide(tail_input, by_hour=True, tasks=tasks), weather_hours).select(*FEATURE_COLUMNS)
     keep = feats.join(starts.select("station_id", "keep_from"), "station_id").filter(
         F.col("keep_from").isNull() | (F.col("timestamp") >= F.col("keep_from"))
     ).drop("keep_from").checkpoint(eager=True)

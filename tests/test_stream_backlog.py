@@ -8,7 +8,7 @@ from hazecast.plans import stream_jobs
 from tests.oracle import data_dir
 
 
-@pytest.mark.parametrize("job, stored", [("feature_station_stream", "features")])
+@pytest.mark.parametrize("job, stored", [("feature_station_stream", "features"), ("feature_stream_refresh", "late_readings")])
 def test_landed_files_share_a_batch(spark, tmp_path, monkeypatch, job, stored):
     base, folder, root = data_dir("sf0.001"), str(tmp_path / "tables"), str(tmp_path / "job")
     for name in ("weather_hours", "feature_history"):
